@@ -31,3 +31,20 @@ def exclude_listed(left: DataFrame, left_key: str, listed: DataFrame, listed_key
 def keep_listed(left: DataFrame, left_key: str, listed: DataFrame, listed_key: str = "key") -> DataFrame:
     """Rows of ``left`` whose key equals some value of ``listed``."""
     return left.join(listed, left[left_key] == listed[listed_key], "left_semi")
+
+
+# Largest row count of a per-file or per-archive table that is shipped to
+# every task; beyond it joins shuffle instead.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
+    large the table is. Above the limit the join is left to the planner
+    (a sort-merge join whose skewed partitions adaptive execution splits).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

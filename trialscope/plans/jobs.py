@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.plans import estimates, registry, releases, sponsors, violations
-from trialscope.sources.tables import read_table, register_tables
+from trialscope.plans import estimates, registry, releases, reports, sponsors, violations
+from trialscope.session import new_run_folder
+from trialscope.sources import archives, catalog, landed, staging
+from trialscope.sources.tables import file_inventory, preview_first_file, read_table, register_tables
 
 
 def _trials(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,3 +208,93 @@ def registry_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     register_tables(spark, tables_dir, ("trials", "violations"))
     return registry.top_unlisted_sponsors(spark.table("trials"), spark.table("violations"))
+
+
+# ---------------------------------------------------------------- landed files
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_lines")
+
+
+def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "trial_archives")
+
+
+def ingest_registry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the landed registry extracts into a fresh table (and quarantine) and return the table."""
+    run = new_run_folder(spark, "ingest_registry")
+    landed.ingest_registry_files(_landed(spark, tables_dir), f"{run}/registry", f"{run}/quarantine")
+    return landed.read_registry_table(spark, f"{run}/registry")
+
+
+def ingest_violation_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the landed penalty files into a fresh table (and quarantine) and return the table."""
+    run = new_run_folder(spark, "ingest_violations")
+    landed.ingest_violation_files(_landed(spark, tables_dir), f"{run}/violations", f"{run}/quarantine")
+    return landed.read_violation_table(spark, f"{run}/violations")
+
+
+def quarantine_registry_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.quarantine_registry_lines(_landed(spark, tables_dir))
+
+
+def quarantine_violation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.quarantine_violation_lines(_landed(spark, tables_dir))
+
+
+def validate_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.validate_file_headers(_landed(spark, tables_dir))
+
+
+def distinct_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.distinct_raw_lines(_landed(spark, tables_dir))
+
+
+def positional_type_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.positional_type_frequencies(_landed(spark, tables_dir))
+
+
+def preview_sorted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten lines of the landed file with the smallest name."""
+    return preview_first_file(_landed(spark, tables_dir), 10)
+
+
+# ---------------------------------------------------------------- archives
+
+def read_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.read_archive_lines(_archives(spark, tables_dir))
+
+
+def corrupt_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.corrupt_archives(_archives(spark, tables_dir))
+
+
+def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_inventory(_archives(spark, tables_dir))
+
+
+def stage_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every archive as its own dataset partition in a fresh folder and return the staged rows."""
+    dest = f"{new_run_folder(spark, 'stage_archives')}/datasets"
+    staging.stage_archives(_archives(spark, tables_dir), dest)
+    return staging.read_staged(spark, dest)
+
+
+def archive_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.archive_month_report(_archives(spark, tables_dir), _violations(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- catalog and reports
+
+def publish_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish trials and violations to ``registry_db`` and list its tables with row counts."""
+    tables = {"trials": _trials(spark, tables_dir), "violations": _violations(spark, tables_dir)}
+    return catalog.publish_catalog(spark, tables, "registry_db")
+
+
+def registry_report_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.registry_report_frames(_trials(spark, tables_dir), _violations(spark, tables_dir))
+
+
+def registry_report_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.registry_report_sql(spark, _trials(spark, tables_dir), _violations(spark, tables_dir))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library wants, whatever the cluster size.
 SESSION_DEFAULTS = {
@@ -15,8 +14,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Bound the bytes handed to Python per Arrow batch; archives are large rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -44,10 +46,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""
     sc = spark.sparkContext
@@ -72,13 +70,14 @@ def storage_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, naming one under the warehouse only if unset."""
-    found = checkpoint_dir(spark)
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if found:
         return found
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    path = f"{root}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    path = named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
@@ -91,6 +90,12 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{storage_root(spark)}/trialscope_runs/{purpose}_{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def local_path(path: str) -> str:
-    """Filesystem form of a ``file:`` URI, for helpers that need one."""
-    return os.path.abspath(_strip_scheme(path))
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where an expensive step (unpacking archives, an iteration of a
+    loop) feeds several consumers: they read the checkpoint instead of
+    recomputing, and a lost executor costs a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -49,6 +49,12 @@ def preview_lines(lines: DataFrame, file_name: str, k: int = 10) -> DataFrame:
     )
 
 
+def preview_first_file(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The first ``k`` lines of the landed file with the smallest name, chosen without a driver round trip."""
+    first = lines.agg(F.min("file_name").alias("file_name"))
+    return lines.join(first, "file_name", "left_semi").select("line_no", "value").orderBy("line_no").limit(k)
+
+
 def file_inventory(files: DataFrame) -> DataFrame:
     """Archives or files that landed: base name, size and modification time, contents unread."""
     return files.select(
