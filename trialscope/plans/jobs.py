@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.plans import estimates, registry, releases, reports, sponsors, violations
+from trialscope.plans import current, estimates, registry, releases, reports, sponsors, violations
+from trialscope.schema import LANDED_LINES_SCHEMA, TRIALS_COLUMNS, TRIALS_SCHEMA
 from trialscope.session import new_run_folder
+from trialscope.streaming import registry as streams
 from trialscope.sources import archives, catalog, landed, staging
 from trialscope.sources.tables import file_inventory, preview_first_file, read_table, register_tables
 
@@ -298,3 +300,82 @@ def registry_report_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_report_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.registry_report_sql(spark, _trials(spark, tables_dir), _violations(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- current table and owners
+
+def merge_releases_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a fresh current-version table by upserting each release in turn; return it."""
+    path = f"{new_run_folder(spark, 'current')}/current"
+    current.merge_releases(spark, path, _trials(spark, tables_dir))
+    return current.read_current(spark, path)
+
+
+def merge_landed_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the current table from the releases, ingest the landed extracts
+    (quarantining bad lines) and upsert them over it; return the table."""
+    run = new_run_folder(spark, "merge_landed")
+    path = f"{run}/current"
+    current.merge_releases(spark, path, _trials(spark, tables_dir))
+    landed.ingest_registry_files(_landed(spark, tables_dir), f"{run}/registry", f"{run}/quarantine")
+    parsed = landed.read_registry_table(spark, f"{run}/registry")
+    current.upsert_current(spark, path, current.landed_candidates(parsed))
+    return current.read_current(spark, path)
+
+
+def ultimate_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return violations.ultimate_parent(_violations(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A table's files read as a stream, one file per micro-batch."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(tables_dir)
+    )
+
+
+def stream_completed_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "stream_completed")
+    rows = _stream_of(spark, tables_dir, "trials", TRIALS_SCHEMA)
+    query = streams.start_completed_by_month(spark, rows, f"{run}/result", f"{run}/checkpoint")
+    streams.run_until_done(query)
+    return streams.read_completed_by_month(spark, f"{run}/result")
+
+
+def stream_sponsor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "stream_sponsors")
+    rows = _stream_of(spark, tables_dir, "trials", TRIALS_SCHEMA)
+    query = streams.start_sponsor_counts(spark, rows, f"{run}/result", f"{run}/checkpoint")
+    streams.run_until_done(query)
+    return streams.read_sponsor_counts(spark, f"{run}/result")
+
+
+def stream_dedup_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "stream_dedup")
+    rows = _stream_of(spark, tables_dir, "trials", TRIALS_SCHEMA)
+    query = streams.start_dedup(rows, f"{run}/output", f"{run}/checkpoint")
+    streams.run_until_done(query)
+    return spark.read.parquet(f"{run}/output").select(*TRIALS_COLUMNS)
+
+
+def stream_merge_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "stream_current")
+    rows = _stream_of(spark, tables_dir, "trials", TRIALS_SCHEMA)
+    query = streams.start_merge_current(spark, rows, f"{run}/current", f"{run}/checkpoint")
+    streams.run_until_done(query)
+    return current.read_current(spark, f"{run}/current")
+
+
+def stream_ingest_registry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "stream_ingest")
+    lines = _stream_of(spark, tables_dir, "landed_lines", LANDED_LINES_SCHEMA)
+    query = streams.start_ingest_registry_files(
+        spark, lines, f"{run}/registry", f"{run}/quarantine", f"{run}/checkpoint"
+    )
+    streams.run_until_done(query)
+    return landed.read_registry_table(spark, f"{run}/registry")

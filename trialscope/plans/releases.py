@@ -15,6 +15,7 @@ from trialscope.operators.counting import frequencies, top_k_per_group
 from trialscope.plans.registry import (
     DEFAULT_RELEASE,
     DEFAULT_YEAR,
+    PY_WHITESPACE,
     condition_occurrences,
     release_rows,
 )
@@ -195,7 +196,7 @@ GROUP BY release, completion
 """
 
 DUPLICATE_STUDY_IDS_SQL = """
-SELECT release, id, sum(copies) AS rows, count(*) AS versions FROM (
+SELECT release, id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS versions FROM (
   SELECT release, id, sponsor, status, start, completion, type, submission, conditions, interventions,
          count(*) AS copies
   FROM trials WHERE id IS NOT NULL
@@ -204,7 +205,8 @@ GROUP BY release, id HAVING sum(copies) >= 2
 """
 
 DUPLICATE_RECORDS_SQL = """
-SELECT release, sum(copies) AS rows, count(*) AS distinct_rows, sum(copies) - count(*) AS surplus FROM (
+SELECT release, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS surplus FROM (
   SELECT release, count(*) AS copies FROM trials
   GROUP BY id, sponsor, status, start, completion, type, submission, conditions, interventions,
            release, source_file, loaded_at) AS d
@@ -242,3 +244,15 @@ FROM (SELECT id, unnest(string_split(conditions, ',')) AS condition
       FROM trials WHERE release = '2021' AND conditions IS NOT NULL) AS t
 GROUP BY condition
 """
+
+TOP_CONDITIONS_PER_TYPE_SQL = """
+SELECT study_type, CAST(rank AS INTEGER) AS rank, condition, n FROM (
+  SELECT study_type, condition, n,
+         row_number() OVER (PARTITION BY study_type ORDER BY n DESC, condition ASC) AS rank
+  FROM (SELECT type AS study_type, condition, count(*) AS n
+        FROM (SELECT type, unnest(string_split(conditions, ',')) AS condition
+              FROM trials WHERE release = '2021' AND conditions IS NOT NULL) AS t
+        WHERE trim(condition, '{ws}') <> ''
+        GROUP BY type, condition) AS c) AS r
+WHERE rank <= 5
+""".replace("{ws}", PY_WHITESPACE)

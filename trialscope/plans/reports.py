@@ -174,3 +174,62 @@ def archive_month_report(
         _part(months("Terminated"), "terminated_months", F.col("month"), "n"),
     ]
     return _union(parts)
+
+
+REGISTRY_REPORT_FRAMES_SQL = """
+SELECT 'studies' AS analysis, CAST(NULL AS VARCHAR) AS label, count(*) AS n
+FROM (SELECT DISTINCT id FROM trials WHERE release = '2021') AS d
+UNION ALL
+SELECT 'types', type, count(*) FROM trials WHERE release = '2021' GROUP BY type
+UNION ALL
+(SELECT 'conditions', condition, count(*) AS n
+ FROM (SELECT unnest(string_split(conditions, ',')) AS condition
+       FROM trials WHERE release = '2021' AND conditions IS NOT NULL) AS t
+ GROUP BY condition ORDER BY n DESC, condition ASC LIMIT 5)
+UNION ALL
+(SELECT 'unlisted_sponsors', sponsor, count(*) AS n FROM trials t
+ WHERE release = '2021' AND NOT EXISTS (SELECT 1 FROM violations v WHERE v.parent_company = t.sponsor)
+ GROUP BY sponsor ORDER BY n DESC, sponsor ASC NULLS LAST LIMIT 10)
+UNION ALL
+SELECT 'completed_labels', completion, count(*) FROM trials
+WHERE release = '2021' AND contains(status, 'Completed') AND contains(completion, '2021')
+GROUP BY completion
+UNION ALL
+SELECT 'completed_interventional_labels', completion, count(*) FROM trials
+WHERE release = '2021' AND contains(status, 'Completed') AND contains(completion, '2021')
+  AND contains(type, 'Interventional')
+GROUP BY completion
+"""
+
+REGISTRY_REPORT_SQL_SQL = """
+SELECT 'studies' AS analysis, CAST(NULL AS VARCHAR) AS label, CAST(NULL AS VARCHAR) AS detail,
+       count(DISTINCT id) AS n
+FROM trials WHERE release = '2021'
+UNION ALL
+SELECT 'listed_types', type, NULL, count(*) FROM trials
+WHERE release = '2021'
+  AND type IN ('Interventional', 'Observational', 'Observational [Patient Registry]', 'Expanded Access')
+GROUP BY type
+UNION ALL
+(SELECT 'conditions', condition, NULL, count(*) AS n
+ FROM (SELECT unnest(string_split(conditions, ',')) AS condition
+       FROM trials WHERE release = '2021' AND conditions IS NOT NULL) AS t
+ GROUP BY condition ORDER BY n DESC, condition ASC LIMIT 5)
+UNION ALL
+(SELECT 'unlisted_sponsors', sponsor, NULL, count(*) AS n FROM trials t
+ WHERE release = '2021' AND sponsor IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM violations v WHERE v.parent_company = t.sponsor)
+ GROUP BY sponsor ORDER BY n DESC, sponsor ASC LIMIT 10)
+UNION ALL
+SELECT 'completed_months', substr(completion, 1, 3),
+       CAST(list_position(['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'],
+                          substr(completion, 1, 3)) AS VARCHAR),
+       count(*)
+FROM trials WHERE release = '2021' AND status = 'Completed' AND ends_with(completion, '2021')
+GROUP BY 2, 3
+UNION ALL
+SELECT DISTINCT 'bribery_parents', parent_company, secondary_offense, CAST(NULL AS BIGINT) FROM violations
+WHERE contains(secondary_offense, 'bribery') AND hq_country_of_parent = 'USA' AND hq_state_of_parent = 'Illinois'
+UNION ALL
+SELECT 'records_per_parent', parent_company, NULL, count(parent_company) FROM violations GROUP BY parent_company
+"""

@@ -135,3 +135,31 @@ JOIN (SELECT parent_company AS sponsor, count(*) AS violation_rows,
       FROM violations WHERE parent_company IS NOT NULL GROUP BY parent_company) AS p
 ON s.sponsor = p.sponsor
 """
+
+# Unicode White_Space as an RE2 character class, for the normal form in DuckDB.
+_WS_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _normal_sql(expr: str) -> str:
+    trimmed = f"regexp_replace({expr}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')"
+    unquoted = f"regexp_replace({trimmed}, '^\"+|\"+$', '', 'g')"
+    retrimmed = f"regexp_replace({unquoted}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')"
+    return f"lower(regexp_replace({retrimmed}, '{_WS_CLASS}+', ' ', 'g'))"
+
+
+SPONSOR_SPELLING_VARIANTS_SQL = f"""
+WITH spelled AS (
+  SELECT sponsor, count(*) AS rows, {_normal_sql('sponsor')} AS normal
+  FROM trials WHERE sponsor IS NOT NULL GROUP BY sponsor)
+SELECT normal, count(*) AS spellings, CAST(sum(rows) AS BIGINT) AS rows,
+       first(sponsor ORDER BY rows DESC, sponsor ASC) AS top_spelling
+FROM spelled GROUP BY normal HAVING count(*) >= 2
+"""
+
+TOP_UNLISTED_SPONSORS_NORMALIZED_SQL = f"""
+SELECT {_normal_sql('sponsor')} AS sponsor, count(*) AS n FROM trials
+WHERE release = '2021' AND sponsor IS NOT NULL
+  AND {_normal_sql('sponsor')} NOT IN (
+    SELECT {_normal_sql('parent_company')} FROM violations WHERE parent_company IS NOT NULL)
+GROUP BY 1 ORDER BY n DESC, sponsor ASC LIMIT 10
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.operators.links import resolve_owners
+
 
 def parents_by_offense(
     violations: DataFrame, term: str = "bribery", country: str = "USA", state: str = "Illinois"
@@ -69,6 +71,31 @@ def violations_per_penalty_year(violations: DataFrame) -> DataFrame:
     )
 
 
+def ultimate_parent(violations: DataFrame) -> DataFrame:
+    """Each parent company's top-level owner, following company-to-parent links.
+
+    A company linked to several parents is owned by the smallest of them.
+    Walks that loop end at the smallest name on the loop. ``hops`` counts
+    the owner steps until the top-level owner is first reached.
+    """
+    names = violations.where(F.col("parent_company").isNotNull()).select(
+        F.col("parent_company").alias("name")
+    ).distinct()
+    links = (
+        violations.where(
+            F.col("company").isNotNull()
+            & F.col("parent_company").isNotNull()
+            & (F.col("company") != F.col("parent_company"))
+        )
+        .select(F.col("company").alias("child"), F.col("parent_company").alias("parent"))
+        .distinct()
+    )
+    resolved = resolve_owners(names, links)
+    return resolved.select(
+        F.col("name").alias("parent"), F.col("root").alias("ultimate"), F.col("hops").cast("int").alias("hops")
+    )
+
+
 PARENTS_BY_OFFENSE_SQL = """
 SELECT DISTINCT parent_company AS parent, secondary_offense AS offense FROM violations
 WHERE contains(secondary_offense, 'bribery') AND hq_country_of_parent = 'USA'

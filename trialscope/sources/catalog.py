@@ -77,3 +77,10 @@ def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], database:
     for name, df in tables.items():
         publish(df, database, name)
     return table_row_counts(spark, database)
+
+
+PUBLISH_CATALOG_SQL = """
+SELECT 'trials' AS table_name, count(*) AS n_rows FROM trials
+UNION ALL
+SELECT 'violations', count(*) FROM violations
+"""

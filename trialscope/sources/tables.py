@@ -71,3 +71,14 @@ def read_file_listing(spark: SparkSession, path_glob: str) -> DataFrame:
         .load(path_glob)
         .select(F.col("path"), F.col("modificationTime").alias("modified_at"), F.col("length"))
     )
+
+
+ARCHIVE_INVENTORY_SQL = """
+SELECT regexp_extract(path, '([^/]*)$', 1) AS name, length, modified_at FROM trial_archives
+"""
+
+PREVIEW_SORTED_LINES_SQL = """
+SELECT line_no, value FROM landed_lines
+WHERE file_name = (SELECT min(file_name) FROM landed_lines)
+ORDER BY line_no LIMIT 10
+"""
