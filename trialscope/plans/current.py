@@ -6,8 +6,11 @@ Each stored row carries a ``version`` struct that orders candidates:
 * a landed row ranks above every release row, and among landed rows by
   (file_name, line_no).
 
-NULL fields order lowest. Because the winner is a maximum, merges commute
-and re-applying a release or a landed batch changes nothing.
+NULL fields order lowest; rows that tie on all of these are ordered by
+their remaining fields (start, type, submission, conditions, interventions),
+so the choice never depends on arrival order. Because the winner is a
+maximum, merges commute and re-applying a release or a landed batch changes
+nothing.
 """
 
 from __future__ import annotations
