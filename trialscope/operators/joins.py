@@ -19,12 +19,23 @@ def distinct_keys(df: DataFrame, key: str | Column, name: str = "key") -> DataFr
     return df.select(col.alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
-def exclude_listed(left: DataFrame, left_key: str, listed: DataFrame, listed_key: str = "key") -> DataFrame:
+def exclude_listed(
+    left: DataFrame,
+    left_key: str,
+    listed: DataFrame,
+    listed_key: str = "key",
+    broadcast: bool = False,
+) -> DataFrame:
     """Rows of ``left`` whose key equals no value of ``listed``.
 
     A NULL left key never matches, so such rows stay; callers that want them
-    gone filter first. Duplicates in ``listed`` change nothing.
+    gone filter first. Duplicates in ``listed`` change nothing. With
+    ``broadcast`` the listed keys are shipped to every task when a count
+    confirms they are few (see :func:`broadcast_if_small`), so the left side
+    is never shuffled.
     """
+    if broadcast:
+        listed = broadcast_if_small(listed)
     return left.join(listed, left[left_key] == listed[listed_key], "left_anti")
 
 

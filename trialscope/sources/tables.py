@@ -39,6 +39,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def drop_header(lines: DataFrame, header: str | None = None, column: str = "value") -> DataFrame:
+    """Remove every line equal to the header, so headers repeated inside files go too.
+
+    Without ``header`` the first line of the input (by ``line_no`` when
+    present) is the header; it is found with an aggregate, not collected.
+    """
+    if header is not None:
+        return lines.where(F.col(column) != F.lit(header))
+    if "line_no" in lines.columns:
+        first = lines.agg(F.min_by(column, "line_no").alias("_header"))
+    else:
+        first = lines.limit(1).select(F.col(column).alias("_header"))
+    return lines.join(F.broadcast(first), F.col(column) == F.col("_header"), "left_anti")
+
+
 def preview_lines(lines: DataFrame, file_name: str, k: int = 10) -> DataFrame:
     """The first ``k`` raw lines of one landed file, in line order, unchanged."""
     return (
