@@ -186,6 +186,14 @@ def violations_per_penalty_year(spark: SparkSession, tables_dir: str) -> DataFra
     return violations.violations_per_penalty_year(_violations(spark, tables_dir))
 
 
+def penalty_totals_per_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return violations.penalty_totals_per_parent(_violations(spark, tables_dir))
+
+
+def completion_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return releases.completion_year_trend(_trials(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_study_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -154,6 +154,16 @@ def top_conditions_per_type(trials: DataFrame, release: str = DEFAULT_RELEASE, k
     return ranked.select("study_type", "rank", "condition", "n")
 
 
+def completion_year_trend(trials: DataFrame) -> DataFrame:
+    """Completed and terminated rows per release and completion year (the label's last four digits)."""
+    year = F.nullif(F.regexp_extract("completion", r"([0-9]{4})\z", 1), F.lit(""))
+    rows = trials.where(F.col("status").isin("Completed", "Terminated"))
+    return rows.groupBy("release", year.alias("year")).agg(
+        F.count(F.when(F.col("status") == "Completed", 1)).alias("completed"),
+        F.count(F.when(F.col("status") == "Terminated", 1)).alias("terminated"),
+    )
+
+
 STUDIES_PER_RELEASE_SQL = """
 SELECT t.release, t.rows, t.studies, r.records FROM
   (SELECT release, count(*) AS rows, count(DISTINCT id) AS studies FROM trials GROUP BY release) AS t
@@ -256,3 +266,11 @@ SELECT study_type, CAST(rank AS INTEGER) AS rank, condition, n FROM (
         GROUP BY type, condition) AS c) AS r
 WHERE rank <= 5
 """.replace("{ws}", PY_WHITESPACE)
+
+COMPLETION_YEAR_TREND_SQL = """
+SELECT release, nullif(regexp_extract(completion, '([0-9]{4})$', 1), '') AS year,
+       count(CASE WHEN status = 'Completed' THEN 1 END) AS completed,
+       count(CASE WHEN status = 'Terminated' THEN 1 END) AS terminated
+FROM trials WHERE status IN ('Completed', 'Terminated')
+GROUP BY 1, 2
+"""

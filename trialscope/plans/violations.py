@@ -7,7 +7,7 @@ aggregation with a map-side phase; distinct counts aggregate the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.operators.links import resolve_owners
@@ -96,6 +96,29 @@ def ultimate_parent(violations: DataFrame) -> DataFrame:
     )
 
 
+# A penalty amount as delivered: a dollar sign, digits grouped by commas, optional cents.
+PENALTY_AMOUNT_FORMAT = r"^\$[0-9]{1,3}(?:,[0-9]{3})*(?:\.[0-9]{1,2})?\z"
+
+
+def penalty_amount(amount: str | Column) -> Column:
+    """The amount text as a decimal, NULL when it is not in ``$1,234,567`` form."""
+    col = F.col(amount) if isinstance(amount, str) else amount
+    digits = F.regexp_replace(col, r"[$,]", "")
+    return F.when(col.rlike(PENALTY_AMOUNT_FORMAT), digits.cast("decimal(22,2)"))
+
+
+def penalty_totals_per_parent(violations: DataFrame) -> DataFrame:
+    """Per parent company: records, the total penalty amount, and records whose amount does not parse."""
+    rows = violations.where(F.col("parent_company").isNotNull()).select(
+        F.col("parent_company").alias("parent"), penalty_amount("penalty_amount").alias("amount")
+    )
+    return rows.groupBy("parent").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("total_amount"),
+        F.count(F.when(F.col("amount").isNull(), 1)).alias("unparsed_records"),
+    )
+
+
 PARENTS_BY_OFFENSE_SQL = """
 SELECT DISTINCT parent_company AS parent, secondary_offense AS offense FROM violations
 WHERE contains(secondary_offense, 'bribery') AND hq_country_of_parent = 'USA'
@@ -123,6 +146,17 @@ FROM violations WHERE contains(secondary_offense, 'bribery') AND parent_company
 GROUP BY hq_country_of_parent, hq_state_of_parent
 """
 
+PENALTY_TOTALS_PER_PARENT_SQL = r"""
+SELECT parent, count(*) AS records,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS total_amount,
+       count(CASE WHEN amount IS NULL THEN 1 END) AS unparsed_records
+FROM (SELECT parent_company AS parent,
+             CASE WHEN regexp_full_match(penalty_amount, '\$[0-9]{1,3}(,[0-9]{3})*(\.[0-9]{1,2})?')
+                  THEN CAST(replace(replace(penalty_amount, '$', ''), ',', '') AS DECIMAL(22,2)) END AS amount
+      FROM violations WHERE parent_company IS NOT NULL) AS v
+GROUP BY parent
+"""
+
 VIOLATIONS_PER_PENALTY_YEAR_SQL = """
 SELECT penalty_year, count(*) AS records, count(DISTINCT parent_company) AS parents
 FROM violations GROUP BY penalty_year ORDER BY penalty_year
