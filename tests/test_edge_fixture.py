@@ -129,3 +129,15 @@ def test_empty_input(tables):
     assert rows(registry.top_conditions(empty)) == []
     assert rows(registry.top_unlisted_sponsors(empty, viol.limit(0))) == []
     assert rows(registry.completed_first_months(empty)) == []
+
+
+def test_month_lookup_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from trialscope.functions.text import month_name, month_number
+
+    labels = spark.createDataFrame([("Jan",), ("Sep",), ("Dec",), ("jan",), ("Sept",), (None,)], "m string")
+    got = labels.select("m", month_number("m").alias("no")).select("m", "no", month_name(F.col("no")).alias("back"))
+    rows = {r.m: (r.no, r.back) for r in got.collect()}
+    assert rows["Jan"] == (1, "Jan") and rows["Sep"] == (9, "Sep") and rows["Dec"] == (12, "Dec")
+    assert rows["jan"] == (None, None) and rows["Sept"] == (None, None) and rows[None] == (None, None)

@@ -22,6 +22,7 @@ def _write(path: str, text: str) -> str:
 
 
 def test_pipe_and_csv_readers_bind_by_header(spark, scratch):
+    # Made-up registry and penalty rows for the test.
     folder = os.path.join(scratch, "readers")
     _write(
         os.path.join(folder, "pipe", "a.psv"),

@@ -6,7 +6,7 @@ self-loop for a top-level owner). The answer for a name is the smallest name
 on the cycle its walk reaches, and the number of steps until that name is
 first reached.
 
-Two rounds of joins, each iteration a self-join of a table with one row per
+Two phases of joins, each iteration a self-join of a table with one row per
 name, checkpointed so the plan stays flat:
 
 1. Doubling. Level j holds, per name x, the name 2^j steps ahead and the
