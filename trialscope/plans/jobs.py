@@ -29,182 +29,225 @@ def _violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- one release
 
 def study_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-NULL study ids in a release (one row, ``n``)."""
     return registry.study_count(_trials(spark, tables_dir))
 
 
 def study_count_with_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct study ids in a release, a missing id counted as one more value."""
     return registry.study_count_with_null(_trials(spark, tables_dir))
 
 
 def study_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct whole registry records (the nine fields, NULLs equal) in a release."""
     return registry.study_count_records(_trials(spark, tables_dir))
 
 
 def type_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per study type, most frequent first; ``types`` restricts to listed values."""
     return registry.type_frequencies(_trials(spark, tables_dir))
 
 
 def type_frequencies_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per study type for the four listed types only."""
     return registry.type_frequencies_listed(_trials(spark, tables_dir))
 
 
 def top_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k most frequent condition tokens of a release."""
     return registry.top_conditions(_trials(spark, tables_dir))
 
 
 def top_conditions_nonblank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k most frequent condition tokens, ignoring empty and white-space-only ones."""
     return registry.top_conditions_nonblank(_trials(spark, tables_dir))
 
 
 def top_unlisted_sponsors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k sponsors with most rows among those equal to no penalty parent."""
     return registry.top_unlisted_sponsors(_trials(spark, tables_dir), _violations(spark, tables_dir))
 
 
 def top_unlisted_sponsors_with_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`top_unlisted_sponsors`, the missing sponsor ranked as one group."""
     return registry.top_unlisted_sponsors_with_null(_trials(spark, tables_dir), _violations(spark, tables_dir))
 
 
 def completed_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed studies per calendar month of a completion year."""
     return registry.completed_by_month(_trials(spark, tables_dir))
 
 
 def completed_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed studies per raw completion label containing the year."""
     return registry.completed_by_label(_trials(spark, tables_dir))
 
 
 def completed_first_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed studies in the first nine recognised months that have any."""
     return registry.completed_first_months(_trials(spark, tables_dir))
 
 
 def terminated_first_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminated studies in the first nine recognised months that have any."""
     return registry.terminated_first_months(_trials(spark, tables_dir))
 
 
 def completed_interventional_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed interventional studies per raw completion label containing the year."""
     return registry.completed_interventional_by_label(_trials(spark, tables_dir))
 
 
 def monthly_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed and terminated first-nine-month counts rendered as report lines."""
     return registry.monthly_report_text(_trials(spark, tables_dir))
 
 
 def condition_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every condition token of a release with occurrences and distinct non-NULL study ids."""
     return releases.condition_frequencies(_trials(spark, tables_dir))
 
 
 def top_conditions_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k most frequent non-blank condition tokens within each study type."""
     return releases.top_conditions_per_type(_trials(spark, tables_dir))
 
 
 def completion_month_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per status and recognised completion month of one year."""
     return releases.completion_month_status_matrix(_trials(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- across releases
 
 def studies_per_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct non-NULL ids and distinct records per release."""
     return releases.studies_per_release(_trials(spark, tables_dir))
 
 
 def type_frequencies_per_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (release, study type), the missing type as its own group."""
     return releases.type_frequencies_per_release(_trials(spark, tables_dir))
 
 
 def status_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (release, status, study type), NULLs as values."""
     return releases.status_type_counts(_trials(spark, tables_dir))
 
 
 def completed_by_month_per_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per release and completion month, the year being the row's own release."""
     return releases.completed_by_month_per_release(_trials(spark, tables_dir))
 
 
 def completion_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per release, completion labels (NULL included) that are not ``Mon YYYY``, with rows."""
     return releases.completion_label_audit(_trials(spark, tables_dir))
 
 
 def duplicate_study_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that occur more than once within a release, with rows and distinct versions."""
     return releases.duplicate_study_ids(_trials(spark, tables_dir))
 
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per release: rows, distinct rows over all twelve columns, and the surplus."""
     return releases.duplicate_records(_trials(spark, tables_dir))
 
 
 def late_rows_per_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows landed on or after February 1 of the year after their release, and the latest landing."""
     return releases.late_rows_per_release(_trials(spark, tables_dir))
 
 
 def study_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status transitions of studies between consecutive releases in which they appear."""
     return releases.study_status_changes(_trials(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- sponsors
 
 def sponsor_study_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct non-NULL study ids per sponsor of a release, NULL sponsor included."""
     return sponsors.sponsor_study_counts(_trials(spark, tables_dir))
 
 
 def top_unlisted_sponsors_per_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k leading unlisted sponsors of every release, ranked 1..k."""
     return sponsors.top_unlisted_sponsors_per_release(_trials(spark, tables_dir), _violations(spark, tables_dir))
 
 
 def top_unlisted_sponsors_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlisted sponsor ranking with names matched by normal form (case, quotes, spacing ignored)."""
     return sponsors.top_unlisted_sponsors_normalized(_trials(spark, tables_dir), _violations(spark, tables_dir))
 
 
 def sponsor_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal forms that more than one raw sponsor spelling maps to."""
     return sponsors.sponsor_spelling_variants(_trials(spark, tables_dir))
 
 
 def sponsor_parent_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sponsor name and every parent name with row counts on each side (0 when absent)."""
     return sponsors.sponsor_parent_reconciliation(_trials(spark, tables_dir), _violations(spark, tables_dir))
 
 
 def listed_sponsor_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sponsors that are penalty parents, with trial rows, violation rows and ``term`` offenses."""
     return sponsors.listed_sponsor_violations(_trials(spark, tables_dir), _violations(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- penalties
 
 def parents_by_offense(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (parent, offense) where the offense contains ``term`` and the headquarters match."""
     return violations.parents_by_offense(_violations(spark, tables_dir))
 
 
 def records_per_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation records per parent, most first; the NULL parent appears with 0."""
     return violations.records_per_parent(_violations(spark, tables_dir))
 
 
 def subsidiaries_per_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct penalised subsidiaries (companies other than the parent itself) and records per parent."""
     return violations.subsidiaries_per_parent(_violations(spark, tables_dir))
 
 
 def offense_parents_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per headquarters country and state: distinct parents and records with an offense mentioning ``term``."""
     return violations.offense_parents_by_location(_violations(spark, tables_dir))
 
 
 def violations_per_penalty_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct parents per penalty year, in year order."""
     return violations.violations_per_penalty_year(_violations(spark, tables_dir))
 
 
 def penalty_totals_per_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parent company: records, the total penalty amount, and records whose amount does not parse."""
     return violations.penalty_totals_per_parent(_violations(spark, tables_dir))
 
 
 def completion_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed and terminated rows per release and completion year (the label's last four digits)."""
     return releases.completion_year_trend(_trials(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- estimates
 
 def approx_study_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-NULL study ids per release."""
     return estimates.approx_study_count(_trials(spark, tables_dir))
 
 
 def approx_distinct_sponsors_per_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-NULL sponsors per release, names compared exactly."""
     return estimates.approx_distinct_sponsors_per_release(_trials(spark, tables_dir))
 
 
 def approx_top_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k most frequent condition tokens of a release from bounded-memory sketches."""
     return estimates.approx_top_conditions(_trials(spark, tables_dir))
 
 
@@ -245,22 +288,27 @@ def ingest_violation_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_registry_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed registry lines that cannot be parsed against their file's header, with a reason."""
     return landed.quarantine_registry_lines(_landed(spark, tables_dir))
 
 
 def quarantine_violation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed penalty-file lines that cannot be parsed against their file's header, with a reason."""
     return landed.quarantine_violation_lines(_landed(spark, tables_dir))
 
 
 def validate_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: required header names missing, a byte-order mark, repeated headers, lines."""
     return landed.validate_file_headers(_landed(spark, tables_dir))
 
 
 def distinct_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw registry lines after dropping header lines (one row, ``n``)."""
     return landed.distinct_raw_lines(_landed(spark, tables_dir))
 
 
 def positional_type_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per study type taken as the sixth ``|``-separated piece of raw registry lines."""
     return landed.positional_type_frequencies(_landed(spark, tables_dir))
 
 
@@ -272,14 +320,17 @@ def preview_sorted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- archives
 
 def read_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every safe member of every readable archive: archive, member, line_no, value."""
     return archives.read_archive_lines(_archives(spark, tables_dir))
 
 
 def corrupt_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives that do not read completely, and members whose names escape the target folder."""
     return archives.corrupt_archives(_archives(spark, tables_dir))
 
 
 def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives or files that landed: base name, size and modification time, contents unread."""
     return file_inventory(_archives(spark, tables_dir))
 
 
@@ -291,6 +342,7 @@ def stage_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line-based analyses over one year's archives as (analysis, label, n) rows."""
     return reports.archive_month_report(_archives(spark, tables_dir), _violations(spark, tables_dir))
 
 
@@ -303,10 +355,12 @@ def publish_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_report_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data-frame analyses of one release as (analysis, label, n) rows."""
     return reports.registry_report_frames(_trials(spark, tables_dir), _violations(spark, tables_dir))
 
 
 def registry_report_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish both tables to ``database``, then run the SQL analyses over the copies."""
     return reports.registry_report_sql(spark, _trials(spark, tables_dir), _violations(spark, tables_dir))
 
 
@@ -332,6 +386,7 @@ def merge_landed_release(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ultimate_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parent company's top-level owner, following company-to-parent links."""
     return violations.ultimate_parent(_violations(spark, tables_dir))
 
 
@@ -348,6 +403,7 @@ def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema) -> DataF
 
 
 def stream_completed_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the trials table into completed counts per release and month; return the result table."""
     run = new_run_folder(spark, "stream_completed")
     rows = _stream_of(spark, tables_dir, "trials", TRIALS_SCHEMA)
     query = streams.start_completed_by_month(spark, rows, f"{run}/result", f"{run}/checkpoint")
@@ -356,6 +412,7 @@ def stream_completed_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_sponsor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the trials table into rows per release and sponsor; return the result table."""
     run = new_run_folder(spark, "stream_sponsors")
     rows = _stream_of(spark, tables_dir, "trials", TRIALS_SCHEMA)
     query = streams.start_sponsor_counts(spark, rows, f"{run}/result", f"{run}/checkpoint")
@@ -364,6 +421,7 @@ def stream_sponsor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the trials table, passing each distinct row on once; return the output."""
     run = new_run_folder(spark, "stream_dedup")
     rows = _stream_of(spark, tables_dir, "trials", TRIALS_SCHEMA)
     query = streams.start_dedup(rows, f"{run}/output", f"{run}/checkpoint")
@@ -372,6 +430,7 @@ def stream_dedup_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_merge_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current table: one row per study id, columns in their documented order."""
     run = new_run_folder(spark, "stream_current")
     rows = _stream_of(spark, tables_dir, "trials", TRIALS_SCHEMA)
     query = streams.start_merge_current(spark, rows, f"{run}/current", f"{run}/checkpoint")
@@ -380,6 +439,7 @@ def stream_merge_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ingest_registry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingested registry table, columns in their documented order."""
     run = new_run_folder(spark, "stream_ingest")
     lines = _stream_of(spark, tables_dir, "landed_lines", LANDED_LINES_SCHEMA)
     query = streams.start_ingest_registry_files(

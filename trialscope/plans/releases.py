@@ -97,7 +97,7 @@ def duplicate_records(trials: DataFrame) -> DataFrame:
 def late_rows_per_release(trials: DataFrame) -> DataFrame:
     """Rows landed on or after February 1 of the year after their release, and the latest landing."""
     deadline = F.make_timestamp(
-        F.col("release").cast("int") + 1, F.lit(2), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+        F.col("release").try_cast("int") + 1, F.lit(2), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )
     return trials.groupBy("release").agg(
         F.count(F.lit(1)).alias("rows"),
