@@ -15,7 +15,13 @@ from trialscope.schema import LANDED_LINES_SCHEMA, TRIALS_COLUMNS, TRIALS_SCHEMA
 from trialscope.session import new_run_folder
 from trialscope.streaming import registry as streams
 from trialscope.sources import archives, catalog, landed, staging
-from trialscope.sources.tables import file_inventory, preview_first_file, read_table, register_tables
+from trialscope.sources.tables import (
+    file_inventory,
+    preview_first_file,
+    read_table,
+    read_table_stream,
+    register_tables,
+)
 
 
 def _trials(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,12 +400,7 @@ def ultimate_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """A table's files read as a stream, one file per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    return read_table_stream(spark, tables_dir, name, schema)
 
 
 def stream_completed_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,12 +47,15 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The shared checkpoint folder the session names, if any.
+
+    The folder named by ``spark.checkpoint.dir`` comes first; otherwise the
+    folder set on the Spark context (which adds an application subfolder).
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def storage_root(spark: SparkSession) -> str:

@@ -18,6 +18,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A table's files read as a stream, ``files_per_batch`` files per micro-batch.
+
+    A table stored as a folder of files is streamed from that folder; a table
+    stored as a single file is streamed from its parent folder, restricted to
+    that file name (a streaming source needs a folder).
+    """
+    path = table_path(tables_dir, name)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if single:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
+
+
 def register_tables(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> None:
     """Name the tables of a folder as session views, so SQL and ``spark.table`` can use them."""
     for name in names:
