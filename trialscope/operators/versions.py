@@ -63,18 +63,21 @@ def upsert(
     Idempotent: applying the same updates again leaves the table unchanged.
     """
     keys = _keys(key)
-    best = latest_per_key(updates, keys, version)
-    best = best.withColumn("bucket", bucket_of(keys, buckets))
-    current = read_table_or_none(spark, path, best.schema)
+    candidates = updates.withColumn("bucket", bucket_of(keys, buckets))
+    current = read_table_or_none(spark, path, candidates.schema)
     if current is not None:
-        touched = best.select("bucket").distinct()
-        existing = current.join(touched, "bucket", "left_semi").select(*best.columns)
-        # The overwrite below replaces files this plan reads: materialise first.
-        merged = checkpointed(latest_per_key(existing.unionByName(best), keys, version).select(*best.columns))
+        # Buckets the updates touch come from their keys alone; only those are read back.
+        touched = candidates.select("bucket").distinct()
+        existing = current.join(touched, "bucket", "left_semi").select(*candidates.columns)
+        # One aggregation over old and new rows: the winner is a maximum, so the order of
+        # arrival and any pre-aggregation make no difference. The overwrite below replaces
+        # files this plan reads, so the result is materialised first.
+        merged = checkpointed(latest_per_key(existing.unionByName(candidates), keys, version))
     else:
-        merged = best
+        merged = latest_per_key(candidates, keys, version)
     (
-        merged.repartition("bucket")
+        merged.select(*candidates.columns)
+        .repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

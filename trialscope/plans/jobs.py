@@ -399,7 +399,7 @@ def ultimate_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """A table's files read as a stream, one file per micro-batch."""
+    """A table's files read as a stream, every landed file in the next micro-batch."""
     return read_table_stream(spark, tables_dir, name, schema)
 
 

@@ -17,6 +17,11 @@ SESSION_DEFAULTS = {
     # Bound the bytes handed to Python per Arrow batch; archives are large rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (de-duplication fingerprints grow with distinct rows) lives in
+    # RocksDB off the JVM heap; changelog checkpointing keeps commits incremental.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

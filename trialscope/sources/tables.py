@@ -18,8 +18,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A table's files read as a stream, ``files_per_batch`` files per micro-batch.
+def read_table_stream(
+    spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int | None = None
+) -> DataFrame:
+    """A table's files read as a stream; ``files_per_batch`` caps the files per micro-batch.
+
+    Without a cap each trigger takes every file that has landed, which keeps
+    the per-batch commit cost (state store, sink write) from multiplying.
 
     A table stored as a folder of files is streamed from that folder; a table
     stored as a single file is streamed from its parent folder, restricted to
@@ -28,7 +33,9 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema, f
     path = table_path(tables_dir, name)
     files = spark.read.schema(schema).parquet(path).inputFiles()
     single = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if single:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)

@@ -93,12 +93,12 @@ def read_sponsor_counts(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def row_fingerprint(columns: list[str]) -> Column:
-    """SHA-256 of a row's values; NULL and empty text differ, timestamps at full precision."""
+    """SHA-256 of a row's values as 32 bytes; NULL and empty text differ, timestamps at full precision."""
     values = [
         F.unix_micros(F.col(c)).alias(c) if c == "loaded_at" else F.col(c).alias(c)
         for c in columns
     ]
-    return F.sha2(F.to_json(F.struct(*values)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
