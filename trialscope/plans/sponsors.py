@@ -37,8 +37,11 @@ def top_unlisted_sponsors_normalized(
     """Unlisted sponsor ranking with names matched by normal form (case, quotes, spacing ignored)."""
     counts = frequencies(release_rows(trials, release).where(F.col("sponsor").isNotNull()), ["sponsor"])
     normal_counts = counts.select(name_normal_form("sponsor").alias("normal"), "n")
-    parents = distinct_keys(violations, name_normal_form("parent_company"))
-    unlisted = exclude_listed(normal_counts, "normal", parents)
+    parents = distinct_keys(parent_names(violations), name_normal_form("key"))
+    # An outer join and a NULL test, not an anti join: the optimizer would push an
+    # anti join below the count and normalise every trial row instead of every name.
+    matched = normal_counts.join(parents, normal_counts["normal"] == parents["key"], "left_outer")
+    unlisted = matched.where(F.col("key").isNull()).select("normal", "n")
     grouped = unlisted.groupBy(F.col("normal").alias("sponsor")).agg(F.sum("n").alias("n"))
     return top_k(grouped, "sponsor", k)
 
