@@ -97,7 +97,8 @@ def field_at(line: ColumnLike, sep: str, position: int, empty_as_null: bool = Fa
 
 def strip_trailing_cr(line: ColumnLike) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r\\z", "")
+    col = _col(line)
+    return F.when(col.endswith("\r"), F.substring(col, F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
 def strip_bom(line: ColumnLike) -> Column:

@@ -49,13 +49,18 @@ def keep_listed(left: DataFrame, left_key: str, listed: DataFrame, listed_key: s
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, rows_of: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table is. Above the limit the join is left to the planner
+    large the table is. ``rows_of`` may give a narrower DataFrame with the
+    same number of rows (for example only the key column), so the check
+    reads fewer columns. Above the limit the join is left to the planner
     (a sort-merge join whose skewed partitions adaptive execution splits).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    counted = rows_of if rows_of is not None else df
+    if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
