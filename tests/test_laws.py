@@ -123,3 +123,35 @@ def test_skewed_sponsor_is_counted_whole(spark):
     top = registry.top_unlisted_sponsors(trials.repartition(8), viol).collect()
     assert top[0].sponsor == "Hot Sponsor" and top[0].n == 2000
     assert sum(r.n for r in registry.sponsor_counts(trials.repartition(8)).collect()) == 3000
+
+
+# Unicode White_Space code points.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def _normal_form(name: str) -> str:
+    text = name.strip(WHITE_SPACE).strip('"').strip(WHITE_SPACE)
+    out, in_space = [], False
+    for ch in text:
+        if ch in WHITE_SPACE:
+            if not in_space:
+                out.append(" ")
+            in_space = True
+        else:
+            out.append(ch)
+            in_space = False
+    return "".join(out).lower()
+
+
+def test_name_normal_form_matches_python(spark):
+    import random
+
+    from trialscope.functions.text import name_normal_form
+
+    # Made-up organisation names for the test, with quotes, mixed case and odd white space.
+    rng = random.Random(11)
+    alphabet = ["A", "c", "m", "E", '"', " ", "\t", "\xa0", "\u3000", "\u2009", ",", "\x1c"]
+    names = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(2000)]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    for row in df.select("name", name_normal_form("name").alias("normal")).collect():
+        assert row.normal == _normal_form(row.name), repr(row.name)
