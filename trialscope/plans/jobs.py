@@ -319,7 +319,7 @@ def positional_type_frequencies(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def preview_sorted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first ten lines of the landed file with the smallest name."""
+    """The first ten raw lines of the first landed registry extract (smallest ``.psv`` name)."""
     return preview_first_file(_landed(spark, tables_dir), 10)
 
 

@@ -87,9 +87,12 @@ def preview_lines(lines: DataFrame, file_name: str, k: int = 10) -> DataFrame:
     )
 
 
-def preview_first_file(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The first ``k`` lines of the landed file with the smallest name, chosen without a driver round trip."""
-    first = lines.agg(F.min("file_name").alias("file_name"))
+def preview_first_file(lines: DataFrame, k: int = 10, suffix: str = ".psv") -> DataFrame:
+    """The first ``k`` lines of the landed file with the smallest name ending in ``suffix``.
+
+    The file is chosen with an aggregate and a semi join, not a driver round trip.
+    """
+    first = lines.where(F.col("file_name").endswith(suffix)).agg(F.min("file_name").alias("file_name"))
     return lines.join(first, "file_name", "left_semi").select("line_no", "value").orderBy("line_no").limit(k)
 
 
@@ -117,6 +120,6 @@ SELECT regexp_extract(path, '([^/]*)$', 1) AS name, length, modified_at FROM tri
 
 PREVIEW_SORTED_LINES_SQL = """
 SELECT line_no, value FROM landed_lines
-WHERE file_name = (SELECT min(file_name) FROM landed_lines)
+WHERE file_name = (SELECT min(file_name) FROM landed_lines WHERE ends_with(file_name, '.psv'))
 ORDER BY line_no LIMIT 10
 """
