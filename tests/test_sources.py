@@ -73,12 +73,12 @@ def test_zip_files_and_listing_from_storage(spark, scratch):
 
 def test_catalog_publish_twice_keeps_one_copy(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "x string")
-    catalog.ensure_database(spark, "catalog_checks")
-    catalog.ensure_database(spark, "catalog_checks")
-    catalog.publish(df, "catalog_checks", "letters")
-    catalog.publish(df, "catalog_checks", "letters")
+    catalog.ensure_database(spark, "catalog_test_db")
+    catalog.ensure_database(spark, "catalog_test_db")
+    catalog.publish(df, "catalog_test_db", "letters")
+    catalog.publish(df, "catalog_test_db", "letters")
     df.createOrReplaceTempView("letters_view")
-    counts = {r.table_name: r.n_rows for r in catalog.table_row_counts(spark, "catalog_checks").collect()}
+    counts = {r.table_name: r.n_rows for r in catalog.table_row_counts(spark, "catalog_test_db").collect()}
     assert counts == {"letters": 3}
     assert df.count() == 3
 
