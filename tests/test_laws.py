@@ -96,8 +96,8 @@ def test_plan_shapes(odd_tables):
     plan = _plan(top)
     assert "TakeOrderedAndProject" in plan and "LeftAnti" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    scan = top._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in scan or "release" in scan
+    assert "EqualTo(release,2021)" in plan
+    assert "ReadSchema: struct<sponsor:string,release:string>" in plan
     for df in (registry.top_conditions(trials), registry.completed_by_month(trials), releases.studies_per_release(trials)):
         text = _plan(df)
         assert "Python" not in text
@@ -112,7 +112,7 @@ def test_release_filter_reaches_the_scan(odd_tables):
 def test_top_k_keeps_window_partial_limit(odd_tables):
     trials, viol = odd_tables
     text = sponsors.top_unlisted_sponsors_per_release(trials, viol)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in text or "Window" in text
+    assert "WindowGroupLimit" in text
 
 
 def test_skewed_sponsor_is_counted_whole(spark):
