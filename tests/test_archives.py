@@ -114,3 +114,53 @@ def test_restaging_one_dataset_leaves_the_others(spark, scratch):
     staging.stage_archives(_archives_df(spark, again), dest)
     rows = {(r.dataset, r.id, r.status) for r in staging.read_staged(spark, dest).collect()}
     assert rows == {("registry_2020_x", "T9", "Terminated"), ("registry_2021_y", "T2", "Completed")}
+
+
+def _month_report_by_hand(archive_rows, parents, year="2021"):
+    """The line-based archive report computed directly in Python."""
+    from collections import Counter
+
+    months = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    lines, _ = _brute_force_lines([(p, c) for p, c in archive_rows if f"registry_{year}" in p])
+    headers = {(a, m): v for a, m, n, v in lines if n == 1}
+    body = [v for a, m, n, v in lines if n > 1 and v != headers[(a, m)]]
+
+    def field(v, i):
+        pieces = v.split("|")
+        return (pieces[i - 1] or None) if len(pieces) >= i else None
+
+    def top(counter, k):
+        return sorted(counter.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:k]
+
+    out = [("records", None, len(set(body)))]
+    out += [("types", t, n) for t, n in Counter(field(v, 6) for v in body).items()]
+    tokens = Counter(
+        tok for v in body if field(v, 8) is not None for tok in field(v, 8).split(",") if tok.strip() != ""
+    )
+    out += [("conditions", t, n) for t, n in top(tokens, 5)]
+    sponsors = Counter(field(v, 2) for v in body if field(v, 2) not in parents)
+    out += [("unlisted_sponsors", s, n) for s, n in top(sponsors, 10)]
+    for status, name in (("Completed", "completed_months"), ("Terminated", "terminated_months")):
+        counts = Counter(
+            field(v, 5)[:3] for v in body
+            if field(v, 3) == status and field(v, 5) is not None and year in field(v, 5) and field(v, 5)[:3] in months
+        )
+        ordered = sorted(counts.items(), key=lambda kv: months.index(kv[0]))[:9]
+        out += [(name, m, n) for m, n in ordered]
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_archive_month_report_matches_direct_computation(spark, scale):
+    from trialscope.plans.reports import archive_month_report
+
+    folder = data_dir(scale)
+    table = pq.read_table(os.path.join(folder, "trial_archives.parquet")).to_pylist()
+    viol = pq.read_table(os.path.join(folder, "violations.parquet"), columns=["parent_company"]).to_pylist()
+    parents = {r["parent_company"] for r in viol if r["parent_company"] is not None}
+    expected = _month_report_by_hand([(r["path"], r["content"]) for r in table], parents)
+    got = archive_month_report(
+        spark.read.parquet(os.path.join(folder, "trial_archives.parquet")),
+        spark.read.parquet(os.path.join(folder, "violations.parquet")),
+    )
+    assert sorted(map(tuple, got.collect()), key=_key) == sorted(expected, key=_key)
