@@ -164,3 +164,25 @@ def test_archive_month_report_matches_direct_computation(spark, scale):
         spark.read.parquet(os.path.join(folder, "violations.parquet")),
     )
     assert sorted(map(tuple, got.collect()), key=_key) == sorted(expected, key=_key)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_staged_rows_match_python_rules(spark, scale):
+    from tests.python_rules import classify_files
+    from trialscope.schema import REGISTRY_HEADER, REGISTRY_REQUIRED
+
+    path = os.path.join(data_dir(scale), "trial_archives.parquet")
+    table = pq.read_table(path).to_pylist()
+    lines, _ = _brute_force_lines([(r["path"], r["content"]) for r in table])
+    headers: dict[str, set] = {}
+    for archive, member, n, value in lines:
+        if n == 1:
+            headers.setdefault(archive, set()).add(value.lstrip("\ufeff"))
+    kept = [(f"{a}\n{m}", n, v) for a, m, n, v in lines if len(headers.get(a, ())) == 1]
+    good, _ = classify_files(kept, "", "|", REGISTRY_HEADER, None, REGISTRY_REQUIRED)
+    expected = []
+    for key, n, *fields in good:
+        archive, member = key.split("\n")
+        expected.append((archive.rsplit("/", 1)[-1][: -len(".zip")], member, n, *fields))
+    got = [tuple(r) for r in staging.staged_rows(archives.read_archive_lines(spark.read.parquet(path))).collect()]
+    assert sorted(got, key=_key) == sorted(expected, key=_key)
