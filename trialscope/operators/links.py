@@ -11,14 +11,15 @@ name, checkpointed so the plan stays flat:
 
 1. Doubling. Level j holds, per name x, the name 2^j steps ahead and the
    smallest name among the 2^j names from x onwards. After
-   ``bit_length(names)`` levels the name ahead is on x's cycle and the window
-   from it covers the whole cycle, which gives the cycle's smallest name.
+   ``bit_length(owned names + 1)`` levels the name ahead is on x's cycle and
+   the window from it covers the whole cycle, which gives the cycle's
+   smallest name.
 2. Ranking. With the cycle cut at its smallest name, every name's walk ends
    there; pointer jumping with summed step counts gives the distance in
    O(log depth) iterations.
 
-Nothing is collected to the driver except the name count and per-iteration
-counts of unfinished rows.
+Nothing is collected to the driver except the count of names with an owner
+and per-iteration counts of unfinished rows.
 """
 
 from __future__ import annotations
@@ -40,8 +41,11 @@ def owner_table(names: DataFrame, links: DataFrame) -> DataFrame:
 
 def cycle_minimum(step: DataFrame) -> DataFrame:
     """``name, root``: the smallest name on the cycle each name's walk reaches."""
-    n_names = step.count()
-    levels = max(1, int(n_names).bit_length())
+    # A walk visits at most (names with an owner) + 1 distinct names before it
+    # reaches a top-level owner or repeats, so 2^levels above that bound covers
+    # every tail and every cycle.
+    owned = step.where(F.col("nxt") != F.col("name")).count()
+    levels = max(1, int(owned + 1).bit_length())
     level = checkpointed(step.select("name", "nxt", F.col("name").alias("mn")))
     for _ in range(levels):
         ahead = level.select(F.col("name").alias("a_name"), F.col("nxt").alias("a_nxt"), F.col("mn").alias("a_mn"))
