@@ -1,8 +1,9 @@
 """Choosing the current version of each key, and upserting it into a bucketed table.
 
-The winner per key is ``max(struct(version, ...))``: one hash aggregation
-with a map-side phase, so a key with very many rows is reduced in every task
-before the shuffle, and the choice does not depend on input order.
+The winner per key is ``max(struct(version, ...))``: one aggregation with a
+map-side phase (sort-based, since a struct buffer cannot live in the hash
+map), so a key with very many rows is reduced in every task before the
+shuffle, and the choice does not depend on input order.
 
 The current table is Parquet partitioned by ``bucket = pmod(xxhash64(key), N)``.
 An upsert rewrites only the buckets its updates touch: it reads those
@@ -40,10 +41,12 @@ def latest_per_key(rows: DataFrame, key: str | list[str], version: str = "versio
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
+    """The storage bucket of a key: a stable hash modulo the bucket count."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def read_table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
