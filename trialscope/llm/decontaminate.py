@@ -31,8 +31,7 @@ import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm.texts import with_text_results
-from trialscope.session import checkpointed
+from trialscope.llm.texts import stored, with_text_results
 
 WINDOW_WORDS = 10
 AUTOMATON_BYTES = 1_000_000
@@ -124,7 +123,7 @@ def find_contamination(
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         scanned = _scan(carried.withColumn("text", F.col("_text")), own, [*names, "_text", "_spans", "_ids"], window)
-        carried = checkpointed(
+        carried = stored(
             scanned.withColumn("_spans", F.concat("_spans", "spans")).withColumn("_ids", F.array_union("_ids", "item_ids"))
         )
     return carried.select(*names, "n_words", *_joined_spans())

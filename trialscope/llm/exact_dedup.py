@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.session import checkpointed
+from trialscope.llm.texts import stored
 
 DIGEST_BUCKETS = 64
 # Members of one digest are spread over this many join keys, so a text that
@@ -64,7 +64,7 @@ def deduplicate(
     """
     spark = docs.sparkSession
     # Texts are read once; everything below moves 32-byte digests.
-    members = checkpointed(
+    members = stored(
         docs.select(
             F.col(id_column).alias("doc_id"),
             F.unhex(F.sha2(normalised_text(F.col(text_column)), 256)).alias("digest"),

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
-from trialscope.session import checkpointed
+from trialscope.llm.texts import stored
 
 BLOCK_WORDS = 512
 SHARD_WORDS = 10_000_000
@@ -54,7 +54,7 @@ def _source_key(source: Column) -> Column:
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id, source, key, size`` of every document (``doc_id, source, text``); the texts are read here only."""
-    return checkpointed(
+    return stored(
         docs.select("doc_id", "source", _source_key(F.col("source")).alias("key"), text_size(F.col("text")).alias("size"))
     )
 
@@ -220,7 +220,7 @@ def mix(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     ``taken`` counts the words the mix takes from the document, repeats
     included; ``copies`` how often it takes the document's first word.
     """
-    targets = checkpointed(targets)
+    targets = stored(targets)
     laid = _lay_out(sizes)
     last = F.col("start") + F.greatest(F.col("size"), F.lit(1)) - 1
     pieces = laid.select(

@@ -8,9 +8,12 @@
 3. In each bucket all nodes are compared with the smallest one only, by their
    exact shingle overlap. Links that hold form groups.
 4. Where a bucket still holds nodes of several groups, the nodes outside its
-   largest group are compared with all nodes of other groups in the bucket. So
-   every pair that meets is either compared or known to be in one group already,
-   and a large group of near copies costs one comparison per member.
+   largest group are compared with that group's most typical node, and then with
+   all nodes of other groups in the bucket. Shingles that no other node has bound
+   the overlap a node can reach; pairs that can't be similar are left out. So
+   every pair that meets is compared, or known to be in one group already, or
+   proven to differ, and a large group of near copies costs a few comparisons per
+   member, not all pairs.
 
 Defined results: the class of a document is the smallest doc_id in its group, and
 that document stays. Null and empty texts, and texts without letters or digits,
@@ -25,8 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm.shingles import fingerprints, mixed, numbered_shingles, shingle_hashes, weighted_signatures
-from trialscope.llm.texts import with_text_results
-from trialscope.session import checkpointed
+from trialscope.llm.texts import stored, with_text_results
 
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
@@ -58,16 +60,16 @@ def linked_groups(links: DataFrame) -> DataFrame:
     Each turn joins every node's larger neighbours to its smallest neighbour,
     then its smaller neighbours likewise, until all links are stars.
     """
-    pairs = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    pairs = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = pairs.union(pairs.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
         large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        large = checkpointed(large.where("a > b").distinct())
+        large = stored(large.where("a > b").distinct())
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).union(least)
-        pairs = checkpointed(small.where("a > b").distinct())
+        pairs = stored(small.where("a > b").distinct())
         found = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == state:
             break
@@ -80,32 +82,17 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-class _Comparer:
-    """Compares nodes by the exact overlap of their shingles, read again from the texts of those nodes only."""
-
-    def __init__(self, docs: DataFrame, nodes: DataFrame):
-        self.docs, self.nodes = docs, nodes
-
-    def similar(self, pairs: DataFrame) -> DataFrame:
-        """The ``a, b`` pairs whose similarity is at least ``SIMILARITY``."""
-        pairs = checkpointed(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        named = self.nodes.join(wanted, "node").select("node", "first")
-        texts = (
-            self.docs.select(F.struct("doc_id", _text_key(F.col("text")).alias("key")).alias("first"), "text")
-            .join(named, "first")
-            .dropDuplicates(["node"])
-        )
-        sets = checkpointed(with_text_results(texts, "shingles array<long>", _shingle_sets, carry=["node"]))
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-        shared = F.size(F.array_intersect("left", "right"))
-        return (
-            pairs.join(left, "a")
-            .join(right, "b")
-            .where(shared >= SIMILARITY * (F.size("left") + F.size("right") - shared))
-            .select("a", "b")
-        )
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``a, b`` pairs whose exact similarity is at least ``SIMILARITY``; ``sets`` has ``node, shingles``."""
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+    shared = F.size(F.array_intersect("left", "right"))
+    return (
+        pairs.join(left, "a")
+        .join(right, "b")
+        .where(shared >= SIMILARITY * (F.size("left") + F.size("right") - shared))
+        .select("a", "b")
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -121,7 +108,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _sign,
         carry=["doc_id", "text_key"],
     )
-    members = checkpointed(
+    members = stored(
         signed.groupBy("node", "doc_id", "text_key")
         .agg(F.count(F.lit(1)).alias("copies"), F.first("buckets").alias("buckets"))
         .withColumn("salt", F.pmod(F.hash("doc_id", "text_key"), F.lit(SALTS)))
@@ -131,27 +118,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.sum("copies").alias("size"),
         F.collect_set("salt").alias("salts"),
     )
-    nodes = checkpointed(nodes)
+    nodes = stored(nodes)
     firsts = nodes.select("node", F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"))
-    own_buckets = members.join(
-        firsts,
+    is_first = (
         (members["node"] == firsts["node"])
         & members["doc_id"].eqNullSafe(firsts["doc_id"])
-        & (members["text_key"] == firsts["text_key"]),
-    ).select(members["node"], F.explode("buckets").alias("bucket"))
-    leaders = checkpointed(
+        & (members["text_key"] == firsts["text_key"])
+    )
+    own = stored(members.join(firsts, is_first).select(members["node"], "buckets"))
+    own_buckets = own.select("node", F.explode("buckets").alias("bucket"))
+    leaders = stored(
         own_buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     ).select("bucket", "leader")
-    met = checkpointed(own_buckets.join(leaders, "bucket"))
-
-    compare = _Comparer(docs, nodes)
-    tried = checkpointed(met.where("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
-    links = checkpointed(compare.similar(tried))
-    groups = checkpointed(linked_groups(links))
-    left = _untried(met, groups, tried)
-    if not left.isEmpty():
-        links = links.union(compare.similar(left))
-        groups = checkpointed(linked_groups(links))
+    met = stored(own_buckets.join(leaders, "bucket"))
+    named = nodes.join(met.select("node").distinct(), "node").select("node", "first")
+    texts = (
+        docs.select(F.struct("doc_id", _text_key(F.col("text")).alias("text_key")).alias("first"), "text")
+        .join(named, "first")
+        .dropDuplicates(["node"])
+    )
+    sets = stored(with_text_results(texts, "shingles array<long>", _shingle_sets, carry=["node"]))
+
+    tried = stored(met.where("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
+    links = stored(_similar(tried, sets))
+    groups = stored(linked_groups(links))
+    undecided = _undecided(met, groups)
+    if not undecided.isEmpty():
+        limits = stored(_overlap_limits(undecided, sets).join(own, "node"))
+        for find_pairs in (_pairs_with_typical, _pairs_between_groups):
+            pairs = stored(find_pairs(_undecided(met, groups).join(limits, "node")).join(tried, ["a", "b"], "left_anti"))
+            tried = tried.union(pairs)
+            found = stored(_similar(pairs, sets))
+            if not found.isEmpty():
+                links = links.union(found)
+                groups = stored(linked_groups(links))
 
     rooted = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("size").alias("class_size"))
@@ -166,24 +166,67 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _untried(met: DataFrame, groups: DataFrame, tried: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, are in different groups, and weren't compared."""
+def _undecided(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket, node, root, largest`` for buckets whose nodes are in several groups.
+
+    ``largest`` is the group with most nodes in the bucket.
+    """
     placed = met.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     sizes = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("bucket").agg(
         F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups"), F.sum("n").alias("nodes")
     )
     # Two nodes in two groups have been compared with each other already.
-    open_buckets = checkpointed(largest.where("groups > 1 AND nodes > 2").select("bucket", "largest"))
-    still = checkpointed(placed.join(open_buckets, "bucket"))
-    outside = still.where("root != largest").select("bucket", F.col("node").alias("one"), F.col("root").alias("one_root"))
-    pairs = (
-        outside.join(still, "bucket")
-        .where("root != one_root")
-        .select(F.greatest("one", "node").alias("a"), F.least("one", "node").alias("b"))
+    return stored(placed.join(largest.where("groups > 1 AND nodes > 2").select("bucket", "largest"), "bucket"))
+
+
+def _overlap_limits(undecided: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, n, most``: a node's shingles, and how many of them any other undecided node has."""
+    own = sets.join(undecided.select("node").distinct(), "node", "left_semi")
+    alone = (
+        own.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("nodes"))
+        .where("nodes = 1")
+        .groupBy("node")
+        .agg(F.count(F.lit(1)).alias("alone"))
+    )
+    n = F.size("shingles")
+    return own.join(alone, "node", "left").select("node", n.alias("n"), (n - F.coalesce("alone", F.lit(0))).alias("most"))
+
+
+def _can_be_similar(one: str, other: str) -> Column:
+    """Whether two nodes can share enough shingles, going by ``n`` and ``most`` of both."""
+    shared = F.least(f"{one}.most", f"{other}.most")
+    return shared >= SIMILARITY * (F.col(f"{one}.n") + F.col(f"{other}.n") - shared)
+
+
+def _pairs_with_typical(undecided: DataFrame) -> DataFrame:
+    """Nodes outside their bucket's largest group, each with the node of that group that shares most of its shingles."""
+    typical = undecided.where("root = largest").groupBy("bucket").agg(
+        F.max_by(F.struct("node", "n", "most"), F.struct(F.col("most") / F.col("n"), "node")).alias("typical")
+    )
+    outside = undecided.where("root != largest").select("bucket", F.struct("node", "n", "most").alias("one"))
+    return outside.join(typical, "bucket").where(_can_be_similar("one", "typical")).select(*_ordered("one", "typical")).distinct()
+
+
+def _pairs_between_groups(undecided: DataFrame) -> DataFrame:
+    """Nodes outside their bucket's largest group, each with all nodes of other groups that it can be similar to."""
+    fields = F.struct("node", "n", "most", "root", "buckets")
+    outside = undecided.where("root != largest").select("bucket", fields.alias("one"))
+    others = undecided.select("bucket", fields.alias("other"))
+    # A pair that meets in several buckets is taken in the first of them.
+    first_meeting = F.col("bucket") == F.array_min(F.array_intersect("one.buckets", "other.buckets"))
+    return (
+        outside.join(others, "bucket")
+        .where((F.col("one.root") != F.col("other.root")) & _can_be_similar("one", "other") & first_meeting)
+        .select(*_ordered("one", "other"))
         .distinct()
     )
-    return checkpointed(pairs.join(tried, ["a", "b"], "left_anti"))
+
+
+def _ordered(one: str, other: str) -> list[Column]:
+    return [F.greatest(f"{one}.node", f"{other}.node").alias("a"), F.least(f"{one}.node", f"{other}.node").alias("b")]
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +239,7 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate class, with the columns it came with."""
-    kept = checkpointed(near_duplicates(docs).where("kept").select(F.struct("doc_id", "text_key").alias("_document"), "copies"))
+    kept = stored(near_duplicates(docs).where("kept").select(F.struct("doc_id", "text_key").alias("_document"), "copies"))
     keyed = docs.withColumn("_document", F.struct("doc_id", _text_key(F.col("text")).alias("text_key")))
     once = keyed.join(kept.where("copies = 1"), "_document", "left_semi")
     repeated = kept.where("copies > 1")

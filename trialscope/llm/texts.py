@@ -1,4 +1,4 @@
-"""Running Python over the texts of a DataFrame in bounded Arrow batches."""
+"""Running Python over the texts of a DataFrame in bounded Arrow batches, and keeping what it cost to compute."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trialscope.session import new_run_folder
+
 # Characters handed to a function at a time, unless one text alone is longer.
 CHUNK_CHARS = 1_000_000
 
@@ -25,6 +27,17 @@ def chunks(texts: Sequence[str], chars: int = CHUNK_CHARS) -> Iterator[tuple[int
         yield start, len(texts)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table in the session's shared folder and read back.
+
+    Each row is computed once, however often the result is used, and a lost
+    executor costs a new read. (``checkpoint()`` computes its last stage twice.)
+    """
+    folder = new_run_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def with_text_results(
     docs: DataFrame,
     results: str,
