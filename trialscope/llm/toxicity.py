@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -209,7 +210,7 @@ def train(texts: list[str], toxic: list[bool]) -> Tagger:
     """A tagger and document score learnt from labelled documents."""
     if not any(toxic) or all(toxic):
         return Tagger()
-    split = [WORD.findall(text.lower()) for text in texts]
+    split = [list(map(sys.intern, WORD.findall(text.lower()))) for text in texts]
     tags, telling = label_words(split, toxic)
     if not telling:
         return Tagger()
@@ -271,14 +272,20 @@ def _stretches(text: str, offending: np.ndarray) -> list[dict[str, int]]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DOCS) -> tuple[list[str], list[bool]]:
-    """Texts and labels of at most ``per_label`` documents of each label, chosen by a hash of the id."""
-    known = labels.where("toxic IS NOT NULL").select("doc_id", (F.col("toxic") == 1).alias("is_toxic"))
-    usable = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(known, "doc_id")
-    rows = []
-    for label in (True, False):
-        rows += (
-            usable.where(F.col("is_toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_label).collect()
-        )
+    """Texts and labels of at most ``per_label`` documents of each label, chosen by a hash of the id.
+
+    Ids are chosen first, so only the chosen texts are moved. A document with
+    several labels is toxic if one of them says so; of several texts with one
+    id the first in order is taken.
+    """
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
+    usable = docs.where(F.length("text") <= SAMPLE_CHARS)
+    labelled = known.join(usable.select("doc_id"), "doc_id", "left_semi")
+    in_order = [F.xxhash64("doc_id"), "doc_id"]
+    toxic, clean = (labelled.where(F.col("is_toxic") == label).orderBy(*in_order).limit(per_label) for label in (True, False))
+    chosen = F.broadcast(toxic.union(clean))  # at most twice ``per_label`` ids
+    rows = usable.join(chosen, "doc_id").groupBy("doc_id", "is_toxic").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda row: row["doc_id"])
     return [row["text"] for row in rows], [row["is_toxic"] for row in rows]
 
 
