@@ -7,7 +7,7 @@ shuffle, and the choice does not depend on input order.
 
 The current table is Parquet partitioned by ``bucket = pmod(xxhash64(key), N)``.
 An upsert rewrites only the buckets its updates touch: it reads those
-buckets (a semi join on the bucket column, which prunes partitions), picks
+buckets (a filter on their numbers, which prunes partitions), picks
 the winners again, checkpoints the result (so the overwrite never reads the
 files it replaces) and overwrites just those partitions.
 """
@@ -53,6 +53,12 @@ def read_table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | No
         return None
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, without rows when nothing has been written there yet."""
+    found = read_table_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -69,9 +75,9 @@ def upsert(
     candidates = updates.withColumn("bucket", bucket_of(keys, buckets))
     current = read_table_or_none(spark, path, candidates.schema)
     if current is not None:
-        # Buckets the updates touch come from their keys alone; only those are read back.
-        touched = candidates.select("bucket").distinct()
-        existing = current.join(touched, "bucket", "left_semi").select(*candidates.columns)
+        # Only the buckets the updates touch are read back; there are at most ``buckets`` numbers.
+        touched = [row["bucket"] for row in candidates.select("bucket").distinct().collect()]
+        existing = current.where(F.col("bucket").isin(touched)).select(*candidates.columns)
         # One aggregation over old and new rows: the winner is a maximum, so the order of
         # arrival and any pre-aggregation make no difference. The overwrite below replaces
         # files this plan reads, so the result is materialised first.

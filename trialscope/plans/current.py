@@ -2,9 +2,9 @@
 
 Each stored row carries a ``version`` struct that orders candidates:
 
-* a release row ranks by (release, loaded_at, status, completion, sponsor);
-* a landed row ranks above every release row, and among landed rows by
-  (file_name, line_no).
+* rows rank by release first, so a later release replaces what landed before it;
+* within a release, landed rows rank above table rows: table rows by (loaded_at,
+  status, completion, sponsor), landed rows by (file_name, line_no).
 
 NULL fields order lowest; rows that tie on all of these are ordered by
 their remaining fields (start, type, submission, conditions, interventions),
@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trialscope.operators.versions import DEFAULT_BUCKETS, upsert
-from trialscope.schema import REGISTRY_FIELDS
+from trialscope.operators.versions import DEFAULT_BUCKETS, read_table_or_empty, upsert
+from trialscope.schema import REGISTRY_FIELDS, TRIALS_SCHEMA
 
 CURRENT_COLUMNS = [*REGISTRY_FIELDS, "release", "loaded_at"]
 
 _VERSION = T.StructType([
-    T.StructField("landed", T.IntegerType()),
     T.StructField("release", T.StringType()),
+    T.StructField("landed", T.IntegerType()),
     T.StructField("loaded_at", T.TimestampType()),
     T.StructField("status", T.StringType()),
     T.StructField("completion", T.StringType()),
@@ -39,8 +39,8 @@ _VERSION = T.StructType([
 def release_candidates(trials: DataFrame) -> DataFrame:
     """Release rows with their version; rows without an id are left out."""
     version = F.struct(
-        F.lit(0).alias("landed"),
         F.col("release"),
+        F.lit(0).alias("landed"),
         F.col("loaded_at"),
         F.col("status"),
         F.col("completion"),
@@ -54,8 +54,8 @@ def release_candidates(trials: DataFrame) -> DataFrame:
 def landed_candidates(parsed: DataFrame) -> DataFrame:
     """Parsed landed registry rows with their version; loaded_at is unknown (NULL)."""
     version = F.struct(
+        F.col("release"),
         F.lit(1).alias("landed"),
-        F.lit(None).cast("string").alias("release"),
         F.lit(None).cast("timestamp").alias("loaded_at"),
         F.lit(None).cast("string").alias("status"),
         F.lit(None).cast("string").alias("completion"),
@@ -86,7 +86,8 @@ def merge_releases(spark: SparkSession, path: str, trials: DataFrame, buckets: i
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current table: one row per study id, columns in their documented order."""
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    schema = T.StructType([TRIALS_SCHEMA[name] for name in CURRENT_COLUMNS])
+    return read_table_or_empty(spark, path, schema).select(*CURRENT_COLUMNS)
 
 
 MERGE_RELEASES_CURRENT_SQL = """

@@ -34,19 +34,19 @@ def dataset_name(archive_path: Column) -> Column:
 def staged_rows(archive_lines: DataFrame) -> DataFrame:
     """Registry records of each archive, parsed by its members' header.
 
-    A dataset whose members carry different headers is rejected whole.
+    A dataset whose members carry different headers is rejected whole; archives
+    of one name in several folders are one dataset.
     Blank, header, unclosed-quote and wrong-width lines are dropped.
     """
-    headers = archive_lines.where(F.col("line_no") == 1).select(
-        "archive", strip_bom("value").alias("header")
-    )
+    named = archive_lines.withColumn("dataset", dataset_name(F.col("archive")))
     consistent = (
-        headers.groupBy("archive")
-        .agg(F.count_distinct("header").alias("headers"))
+        named.where(F.col("line_no") == 1)
+        .groupBy("dataset")
+        .agg(F.count_distinct(strip_bom("value")).alias("headers"))
         .where(F.col("headers") == 1)
-        .select("archive")
+        .select("dataset")
     )
-    lines = archive_lines.join(consistent, "archive", "left_semi")
+    lines = named.join(consistent, "dataset", "left_semi").drop("dataset")
     good = classified_lines(lines, ARCHIVE_MEMBERS, MEMBER_KEYS).where(F.col("reason").isNull())
     return good.select(
         dataset_name(F.col("archive")).alias("dataset"), "member", "line_no", *bound_columns(ARCHIVE_MEMBERS)
@@ -56,9 +56,13 @@ def staged_rows(archive_lines: DataFrame) -> DataFrame:
 def stage_archives(archives: DataFrame, dest: str) -> None:
     """Unpack archives on the executors and write each one's records to its own dataset partition.
 
-    Existing datasets that are not restaged are left as they are.
+    Existing datasets that are not restaged are left as they are. A restaged
+    dataset that is rejected or can't be read loses its earlier rows: a row with
+    nothing but the dataset's name is written for each, and skipped on reading.
     """
     rows = staged_rows(checkpointed(read_archive_lines(archives)))
+    restaged = archives.select(dataset_name(F.col("path")).alias("dataset")).distinct()
+    rows = rows.unionByName(restaged, allowMissingColumns=True)
     (
         rows.hint("rebalance", "dataset")
         .write.mode("overwrite")
@@ -70,4 +74,4 @@ def stage_archives(archives: DataFrame, dest: str) -> None:
 
 def read_staged(spark: SparkSession, dest: str) -> DataFrame:
     """The staged datasets, columns in their documented order."""
-    return spark.read.schema(STAGED_SCHEMA).parquet(dest).select(*STAGED_COLUMNS)
+    return spark.read.schema(STAGED_SCHEMA).parquet(dest).where("member IS NOT NULL").select(*STAGED_COLUMNS)

@@ -15,8 +15,9 @@ neither loses nor double-counts rows.
 * The current-version table is upserted per batch; versions make the result
   independent of arrival order, so late rows of an older release never
   replace a newer one.
-* Landed files are parsed per batch (each file arrives whole) and written
-  with per-file partition overwrite, so a file seen again replaces itself.
+* Landed lines are kept by file as they arrive. Each batch parses again all
+  lines of the files it brings lines of, so a file may arrive in parts, its
+  header last, and a line that is sent again replaces itself.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialscope.functions.text import month_number, month_prefix
-from trialscope.operators.versions import DEFAULT_BUCKETS, upsert
+from trialscope.operators.versions import DEFAULT_BUCKETS, read_table_or_empty, upsert
 from trialscope.plans.current import release_candidates, upsert_current
 from trialscope.schema import TRIALS_COLUMNS
 from trialscope.sources.landed import ingest_registry_files
@@ -74,7 +75,7 @@ def start_completed_by_month(
 
 
 def read_completed_by_month(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select(
+    return read_table_or_empty(spark, result_path, "release string, month string, n long").select(
         "release", month_number("month").alias("month_no"), "month", "n"
     )
 
@@ -89,7 +90,7 @@ def start_sponsor_counts(
 
 
 def read_sponsor_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select("release", "sponsor", "n")
+    return read_table_or_empty(spark, result_path, "release string, sponsor string, n long").select("release", "sponsor", "n")
 
 
 def row_fingerprint(columns: list[str]) -> Column:
@@ -124,18 +125,37 @@ def start_merge_current(
     return _start(rows, checkpoint, handle, trigger, "append")
 
 
+_KEPT_LINES = "line_no long, value string, file_name string, batch long"
+
+
 def start_ingest_registry_files(
     spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Parse registry extract files as they land; bad lines go to the quarantine table."""
+    """Parse registry extract files as they land; bad lines go to the quarantine table.
+
+    All landed lines are kept beside the table, in ``<table_path>_lines``.
+    """
+    kept = f"{table_path.rstrip('/')}_lines"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            ingest_registry_files(batch, table_path, quarantine_path)
-        finally:
-            batch.unpersist()
+        # A batch that is replayed after a failure writes the same partitions again.
+        (
+            batch.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name", "batch")
+            .parquet(kept)
+        )
+        landed = spark.read.schema(_KEPT_LINES).parquet(kept)
+        files = landed.where(F.col("batch") == batch_id).select("file_name").distinct()
+        lines = (
+            landed.where(F.col("batch") <= batch_id)
+            .join(files, "file_name", "left_semi")
+            .groupBy("file_name", "line_no")
+            .agg(F.max_by("value", "batch").alias("value"))
+        )
+        ingest_registry_files(lines, table_path, quarantine_path)
 
     return _start(lines, checkpoint, handle, trigger, "append")
 
