@@ -233,6 +233,14 @@ def test_toxicity_separates_held_out_documents(spark):
     assert toxicity.without_toxic(docs, labelled.limit(0)).count() == len(scored)
 
 
+def test_offsets_hold_where_lower_case_is_longer():
+    # An invented insult. In lower case, the first letter of the city is two characters.
+    tagger = toxicity.Tagger({"zorgle": 20.0}, bias=-5.0, document=(-3.0, 6.0, 0.0))
+    text = "İstanbul, you ZORGLE İİ"
+    found = toxicity.Scorer(tagger)([text])
+    assert [text[span["start"] : span["stop"]] for span in found["spans"][0]] == ["ZORGLE"]
+
+
 def test_forward_backward_matches_enumeration():
     scores, steps = np.array([0.5, -1.0, 2.0, 0.3]), (0.1, -0.4, 0.2, 0.9)
     total, on = 0.0, np.zeros(4)

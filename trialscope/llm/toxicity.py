@@ -45,6 +45,11 @@ WORD = re.compile(r"[^\W_]+")
 RESULTS = "score double, spans array<struct<start: long, stop: long>>"
 
 
+def lower_words(text: str) -> list[str]:
+    """The words of a text, each in lower case; lower-casing the whole text first could split a word."""
+    return list(map(str.lower, WORD.findall(text)))
+
+
 def features(word: str) -> list[str]:
     """The word itself and its stems, which end in a star."""
     return [word, *(word[:n] + "*" for n in STEM_LETTERS if len(word) >= n)]
@@ -210,7 +215,7 @@ def train(texts: list[str], toxic: list[bool]) -> Tagger:
     """A tagger and document score learnt from labelled documents."""
     if not any(toxic) or all(toxic):
         return Tagger()
-    split = [list(map(sys.intern, WORD.findall(text.lower()))) for text in texts]
+    split = [list(map(sys.intern, lower_words(text))) for text in texts]
     tags, telling = label_words(split, toxic)
     if not telling:
         return Tagger()
@@ -236,7 +241,7 @@ class Scorer:
         known, plain = self.known, self.tagger.bias
         scores, lengths = [], []
         for text in texts:
-            words = WORD.findall(text.lower())
+            words = lower_words(text)
             found = list(map(known.get, words))
             if None in found:
                 for word, score in zip(words, found, strict=True):
@@ -260,10 +265,7 @@ class Scorer:
 
 def _stretches(text: str, offending: np.ndarray) -> list[dict[str, int]]:
     """Character offsets of runs of offending words."""
-    # Lower-casing can change a text's length, so words are counted in the lower-cased text only if it did not.
     places = [match.span() for match in WORD.finditer(text)]
-    if len(places) != len(offending):
-        return []
     edges = np.flatnonzero(np.diff(np.concatenate(([0], offending.astype(np.int8), [0]))))
     return [
         {"start": places[first][0], "stop": places[after - 1][1]}
