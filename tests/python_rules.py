@@ -58,6 +58,7 @@ def classify_files(rows, suffix: str, sep: str, header_names, columns, required)
         lines.sort()
         by_no = dict(lines)
         if 1 not in by_no:
+            bad += [(file_name, line_no, "missing_header", value) for line_no, value in lines]
             continue
         header = strip_cr(by_no[1])
         header = header[1:] if header.startswith(BOM) else header

@@ -55,6 +55,16 @@ def test_a_resent_file_replaces_rows_and_quarantine(spark, folder):
     assert ingested(spark, table, quarantine) == ({(2, "CT9")}, set())
 
 
+def test_lines_without_a_header_are_quarantined_until_it_comes(spark, folder):
+    table, quarantine = f"{folder}/table", f"{folder}/quarantine"
+    landed.ingest_registry_files(line_rows(spark, [None, study(1), ""]), table, quarantine)
+    assert ingested(spark, table, quarantine) == (set(), {(2, "missing_header"), (3, "missing_header")})
+    landed.ingest_registry_files(line_rows(spark, [HEADER, study(1), ""]), table, quarantine)
+    assert ingested(spark, table, quarantine) == ({(2, "CT1")}, {(3, "blank")})
+    penalties = line_rows(spark, [None, "Acme,bribery"], "landing/penalties.csv")
+    assert [row["reason"] for row in landed.quarantine_violation_lines(penalties).collect()] == ["missing_header"]
+
+
 @pytest.mark.parametrize("header_first", [True, False])
 def test_a_file_may_arrive_in_parts(spark, folder, header_first):
     parts = [line_rows(spark, [HEADER, study(1), "CT2|short"]), line_rows(spark, [None, None, None, study(3), study(4)])]
