@@ -110,6 +110,15 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     assert license_scan.find_licenses(frame(spark, rows), []).where("size(licenses) > 0").count() == 0
 
 
+def test_notices_of_any_length_are_checked_whole():
+    # An invented license, longer than any real one, and texts that hold nine or seven tenths of it.
+    words = prose(8, 20_000)
+    scan = license_scan.Notices([("long", " ".join(words)), ("short", " ".join(words[:9]))])
+    filler = " ".join(prose(9, 5000))
+    found = scan([filler, f"{filler} {' '.join(words[2000:])} {filler}", " ".join(words[6000:])])
+    assert [[one["license"] for one in each] for each in found["licenses"]] == [[], ["long"], []]
+
+
 def test_mix_reaches_its_targets(spark, texts):
     docs = frame(spark, texts)
     sizes = mixing.document_sizes(docs)

@@ -6,8 +6,9 @@ may lie in it. A notice fills at least a tenth of its window, so one of the 96
 bands finds it with a probability above 99.9 %. Then the notice's shingles are
 counted exactly: it matches where at least 80 % of them occur.
 
-Short and long notices use windows of different lengths; the minima of the long
-windows are taken from those of the short ones, so each text is hashed once.
+Short and long notices use windows of different lengths, up to the longest notice
+given; the minima of the long windows are taken from those of the short ones, so
+each text is hashed once.
 
 Defined results: null and empty texts hold no license. A notice that occurs
 several times in a text is reported once, with the stretch from its first to its
@@ -28,8 +29,11 @@ from trialscope.llm.texts import with_text_results
 
 CONTAINMENT = 0.8
 BANDS = 96
-# Most shingles of a notice in each class; windows are twice as long and overlap by half.
-CLASSES = (4, 16, 64, 256)
+# Most shingles of a notice in the first class, and in each class for one in the class before. Windows are twice as
+# long and overlap by half.
+SHORTEST_CLASS, CLASS_STEP = 4, 4
+# Classes with so many windows that a table of likely values pays.
+FILTERED_CLASSES = 4
 
 # Notices as projects put them into their files, by SPDX identifier.
 NOTICES = [
@@ -56,40 +60,46 @@ class Notices:
     def __init__(self, notices: list[tuple[str, str]]):
         self.names: list[str] = []
         self.shingles: list[np.ndarray] = []
-        self.by_value: list[dict] = [defaultdict(list) for _ in CLASSES]
+        self.classes = [SHORTEST_CLASS]
+        self.by_value: list[dict] = [defaultdict(list)]
         # Whether any notice of a class has a band value with these first 16 bits.
-        self.likely = np.zeros((len(CLASSES), BANDS, 1 << 16), bool)
+        self.likely = np.zeros((FILTERED_CLASSES, BANDS, 1 << 16), bool)
         for name, text in notices:
             shingles = np.unique(shingle_hashes([text])[0])
             if not len(shingles):
                 continue
-            if len(shingles) > CLASSES[-1]:
-                raise ValueError(f"the notice of {name} has more than {CLASSES[-1]} shingles; give a part of it")
-            kind = next(at for at, most in enumerate(CLASSES) if len(shingles) <= most)
+            while len(shingles) > self.classes[-1]:
+                self.classes.append(self.classes[-1] * CLASS_STEP)
+                self.by_value.append(defaultdict(list))
+            kind = next(at for at, most in enumerate(self.classes) if len(shingles) <= most)
             for band, value in enumerate((shingles[:, None] * _FACTORS).min(0).tolist()):
                 self.by_value[kind][band, value].append(len(self.names))
-                self.likely[kind, band, value >> 48] = True
+                if kind < FILTERED_CLASSES:
+                    self.likely[kind, band, value >> 48] = True
             self.names.append(name)
             self.shingles.append(shingles)
-        self.used = [kind for kind in range(len(CLASSES)) if self.by_value[kind]]
+        self.used = [kind for kind in range(len(self.classes)) if self.by_value[kind]]
 
     def _candidates(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """``notice, first, stop`` for windows that share a band value with a notice."""
         found = set()
-        size = CLASSES[-1]
+        size = self.classes[-1]
         padded = np.full(-(-len(hashes) // size) * size, np.iinfo(np.uint64).max, np.uint64)
         for band in range(BANDS):
             padded[: len(hashes)] = hashes * _FACTORS[band]
             minima, width = padded, 1
             for kind in range(max(self.used) + 1):
-                step = CLASSES[kind] // width
+                step = self.classes[kind] // width
                 parts = [minima[at::step] for at in range(step)]
                 while len(parts) > 1:
                     parts = [np.minimum(*parts[at : at + 2]) for at in range(0, len(parts), 2)]
-                minima, width = parts[0], CLASSES[kind]
+                minima, width = parts[0], self.classes[kind]
                 if kind not in self.used:
                     continue
-                for at in np.flatnonzero(self.likely[kind, band][minima >> np.uint64(48)]).tolist():
+                windows = range(len(minima))
+                if kind < FILTERED_CLASSES:
+                    windows = np.flatnonzero(self.likely[kind, band][minima >> np.uint64(48)]).tolist()
+                for at in windows:
                     for notice in self.by_value[kind].get((band, int(minima[at])), ()):
                         # The smallest value of a window is that of one of its two halves.
                         found |= {(notice, max(0, at + shift) * width, (at + shift + 2) * width) for shift in (-1, 0)}
