@@ -110,6 +110,21 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     assert license_scan.find_licenses(frame(spark, rows), []).where("size(licenses) > 0").count() == 0
 
 
+def test_similar_licenses_are_told_apart():
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+              "option) any later version.")
+    whole = dict(license_scan.whole_licenses())
+    cases = {header.format("General", 2): "GPL-2.0-or-later", header.format("General", 3): "GPL-3.0-or-later",
+             header.format("Lesser General", "2.1"): "LGPL-2.1-or-later", "It is licensed under the MIT License, see there.": "MIT",
+             **{f"Some words before. {text} And after.": name for name, text in whole.items()}}
+    scan = license_scan.Notices(license_scan.NOTICES + license_scan.whole_licenses())
+    found = scan(list(cases))["licenses"]
+    assert [[one["license"] for one in each] for each in found] == [[name] for name in cases.values()]
+    both = scan([f"{whole['MIT']} {' '.join(prose(4, 300))} {whole['BSD-2-Clause']}"])["licenses"][0]
+    assert [one["license"] for one in both] == ["BSD-2-Clause", "MIT"]
+
+
 def test_notices_of_any_length_are_checked_whole():
     # An invented license, longer than any real one, and texts that hold nine or seven tenths of it.
     words = prose(8, 20_000)

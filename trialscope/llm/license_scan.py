@@ -4,7 +4,8 @@ Texts are cut into overlapping windows of word shingles, long enough to hold a
 whole notice. A MinHash band of one value per window retrieves the notices that
 may lie in it. A notice fills at least a tenth of its window, so one of the 96
 bands finds it with a probability above 99.9 %. Then the notice's shingles are
-counted exactly: it matches where at least 80 % of them occur.
+counted exactly: it matches where at least 80 % of them occur. Where notices of
+several licenses match one stretch, the words that only one of them has decide.
 
 Short and long notices use windows of different lengths, up to the longest notice
 given; the minima of the long windows are taken from those of the short ones, so
@@ -19,6 +20,7 @@ found.
 from __future__ import annotations
 
 from collections import defaultdict
+from importlib import resources
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -35,21 +37,45 @@ SHORTEST_CLASS, CLASS_STEP = 4, 4
 # Classes with so many windows that a table of likely values pays.
 FILTERED_CLASSES = 4
 
-# Notices as projects put them into their files, by SPDX identifier.
+# Notices as projects put them into their files, by SPDX identifier. The whole licenses are in the folder ``licenses``.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Distributed under the MIT License."),
+    ("MIT", "Licensed under the terms of the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software "
-                         "Foundation, either version 3 of the License, or (at your option) any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
+for _name, _title, _version in (
+    ("GPL-1.0", "GNU General Public License", "1"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+):
+    NOTICES += [
+        (_name, f"licensed under the {_title}, version {_version}."),
+        (_name, f"under the terms of the {_title} version {_version} as published by the Free Software Foundation"),
+        (f"{_name}-or-later", f"under the terms of the {_title} as published by the Free Software Foundation, either "
+                              f"version {_version} of the License, or (at your option) any later version"),
+    ]
+
+
+def whole_licenses() -> list[tuple[str, str]]:
+    """``(name, text)`` of the licenses that come with this package."""
+    files = sorted((resources.files("trialscope.llm") / "licenses").iterdir(), key=lambda file: file.name)
+    return [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files]
+
 
 _FACTORS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -60,6 +86,7 @@ class Notices:
     def __init__(self, notices: list[tuple[str, str]]):
         self.names: list[str] = []
         self.shingles: list[np.ndarray] = []
+        self.apart: dict[tuple[int, int], np.ndarray] = {}
         self.classes = [SHORTEST_CLASS]
         self.by_value: list[dict] = [defaultdict(list)]
         # Whether any notice of a class has a band value with these first 16 bits.
@@ -105,6 +132,23 @@ class Notices:
                         found |= {(notice, max(0, at + shift) * width, (at + shift + 2) * width) for shift in (-1, 0)}
         return found
 
+    def _tells(self, one: int, other: int, found: np.ndarray) -> float | None:
+        """Share of the shingles that ``one`` has and ``other`` lacks which were found; None if there are none."""
+        if (one, other) not in self.apart:
+            self.apart[one, other] = np.setdiff1d(self.shingles[one], self.shingles[other])
+        apart = self.apart[one, other]
+        return float(np.isin(apart, found).mean()) if len(apart) else None
+
+    def _loses(self, one: int, other: int, matches: dict[int, dict]) -> bool:
+        """Whether the words that tell two matches of one stretch apart speak for ``other``, or not for ``one``."""
+        a, b = matches[one], matches[other]
+        if self.names[one] == self.names[other] or a["last"] < b["first"] or b["last"] < a["first"]:
+            return False
+        own, rival = self._tells(one, other, a["found"]), self._tells(other, one, b["found"])
+        if own is None:
+            return rival is not None and rival >= 0.5
+        return own == 0 or own < min(0.5, 0.5 if rival is None else rival)
+
     def __call__(self, texts: list[str]) -> dict[str, list]:
         hashes, sizes = shingle_hashes(texts)
         matches: list[dict] = [{} for _ in texts]
@@ -116,28 +160,43 @@ class Notices:
                 owners = np.searchsorted(ends, at, "right")
                 for owner in np.unique(owners).tolist():
                     own = at[owners == owner]
-                    share = len(np.unique(hashes[own])) / len(wanted)
-                    name = self.names[notice]
-                    if share >= CONTAINMENT and share > matches[owner].get(name, {"containment": 0})["containment"]:
+                    found = np.unique(hashes[own])
+                    share = len(found) / len(wanted)
+                    if share >= CONTAINMENT and share > matches[owner].get(notice, {"share": 0})["share"]:
                         start = int(ends[owner] - sizes[owner])
-                        matches[owner][name] = {
-                            "license": name,
-                            "containment": share,
-                            "first_word": int(own[0]) - start,
-                            "last_word": int(own[-1]) - start + SHINGLE_WORDS - 1,
+                        matches[owner][notice] = {
+                            "share": share,
+                            "found": found,
+                            "first": int(own[0]) - start,
+                            "last": int(own[-1]) - start + SHINGLE_WORDS - 1,
                         }
-        return {"licenses": [[one[name] for name in sorted(one)] for one in matches]}
+        return {"licenses": [self._reported(one) for one in matches]}
+
+    def _reported(self, matches: dict[int, dict]) -> list[dict]:
+        """The best match of each license, in order of name."""
+        best: dict[str, dict] = {}
+        for notice, match in matches.items():
+            name = self.names[notice]
+            if any(self._loses(notice, other, matches) for other in matches):
+                continue
+            if name not in best or (match["share"], len(match["found"])) > (best[name]["share"], len(best[name]["found"])):
+                best[name] = match
+        return [
+            {"license": name, "containment": one["share"], "first_word": one["first"], "last_word": one["last"]}
+            for name, one in sorted(best.items())
+        ]
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, carry: list[str] | None = None) -> DataFrame:
     """Add ``licenses``, the notices found in each whole text (``text``), in order of name.
 
-    ``notices`` lists ``(name, text)`` pairs; several texts may share a name.
+    ``notices`` lists ``(name, text)`` pairs, by default ``NOTICES`` and the whole
+    licenses; several texts may share a name.
     """
     return with_text_results(
         docs,
         "licenses array<struct<license: string, containment: double, first_word: long, last_word: long>>",
-        Notices(NOTICES if notices is None else notices),
+        Notices(NOTICES + whole_licenses() if notices is None else notices),
         carry=carry,
     )
 
