@@ -157,6 +157,30 @@ def test_mix_reaches_its_targets(spark, texts):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_blocks_hold_the_texts_of_their_shards(spark, texts):
+    docs = frame(spark, [*texts, (80, "  odd\t white\n\nspace " * 700, "a")])
+    sizes = mixing.document_sizes(docs)
+    targets = mixing.shared_targets(sizes)
+    blocks = mixing.mixed_blocks(docs, targets, shard_words=10_000).collect()
+    assert len({r["shard"] for r in blocks}) > 1
+    assert len({(r["source"], r["slot"]) for r in blocks}) == len(blocks)
+    originals = defaultdict(list)
+    for row in docs.collect():
+        originals[row["doc_id"]].append(re.findall(r"[^\x20\x09-\x0D]+", row["text"] or ""))
+    taken = Counter()
+    for row in blocks:
+        assert row["words"] == sum(one["words"] for one in row["passages"]) <= mixing.BLOCK_WORDS
+        for one in row["passages"]:
+            words = re.findall(r"[^\x20\x09-\x0D]+", one["text"])
+            first = one["first_word"]
+            assert len(words) == one["words"] and words in [text[first : first + len(words)] for text in originals[one["doc_id"]]]
+            taken[one["doc_id"]] += len(words)
+    counted = Counter()
+    for row in mixing.mix(sizes, targets).collect():
+        counted[row["doc_id"]] += row["taken"]
+    assert +taken == +counted
+
+
 def test_block_order_is_a_permutation():
     for n in (1, 2, 3, 100, 4097):
         index, size, seed = np.arange(n), np.full(n, n), np.full(n, 7 * n)

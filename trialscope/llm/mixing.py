@@ -5,7 +5,8 @@ length; only a source's last block is shorter. The mix is a sequence of slots
 in output shards. Each source's slots are dealt to the shards by a multinomial
 draw, and a slot finds its block through a pseudorandom permutation of the
 source's block numbers, a new one for each pass over the source. No list of
-blocks is shuffled: slots and blocks meet in one equi-join.
+blocks is shuffled: slots and blocks meet in one equi-join, which gives each
+shard its blocks with their texts.
 
 A source with a target of 2.4 times its size is thus taken whole twice, and 0.4
 of it, spread over all its blocks, a third time. The last slot stops at the word
@@ -30,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from trialscope.llm.texts import stored
 
@@ -105,7 +106,7 @@ def flattened_targets(sizes: DataFrame, power: float = SIZE_POWER, most: int = M
 def _lay_out(sizes: DataFrame) -> DataFrame:
     """Add each document's ``start``, in words, within its source; ``bucket, at`` tell repeated rows apart."""
     bucketed = sizes.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)))
-    in_bucket = Window.partitionBy("key", "bucket").orderBy("doc_id", "size")
+    in_bucket = Window.partitionBy("key", "bucket").orderBy("doc_id", "size", *(["text"] if "text" in sizes.columns else []))
     so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = bucketed.select(
         "*", F.row_number().over(in_bucket).alias("at"), (F.sum("size").over(so_far) - F.col("size")).alias("local")
@@ -214,40 +215,107 @@ def draw_slots(targets: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     )
 
 
+@pandas_udf(ArrayType(StringType()))
+def _passages(texts: pd.Series, starts: pd.Series) -> pd.Series:
+    """Each text cut where a new block begins; ``starts`` counts the words before it in its source."""
+    cut = []
+    for text, start in zip(texts, starts, strict=True):
+        data = (text or "").encode()
+        letters = np.frombuffer(data, np.uint8)
+        inside = (letters != 32) & ((letters < 9) | (letters > 13))
+        words = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+        edges = [0, *words[BLOCK_WORDS - start % BLOCK_WORDS :: BLOCK_WORDS].tolist(), len(data)]
+        cut.append([data[one:other].decode() for one, other in zip(edges, edges[1:], strict=False)])
+    return pd.Series(cut, dtype=object)
+
+
+def _first_words(text: Column, n: Column) -> Column:
+    """The text up to its ``n``-th word."""
+    pattern = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), n.cast("string"), F.lit("}"))
+    return F.call_function("regexp_extract", text, pattern, F.lit(0))
+
+
+def _draw_blocks(laid: DataFrame, targets: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """``key, shard, slot, block, words, passages`` of the mix, for documents with their ``start``.
+
+    Passages hold their document (``doc_id, bucket, at``), the words before them
+    in it (``first_word``), their ``words`` and, if ``laid`` has it, their ``text``.
+    """
+    has_text = "text" in laid.columns
+    filled = laid.where("size > 0")
+    first_block = F.expr(f"start div {BLOCK_WORDS}")
+    if has_text:
+        pieces = filled.select("*", F.posexplode(_passages("text", "start")).alias("nth", "passage"))
+    else:
+        blocks = F.expr(f"(start + size - 1) div {BLOCK_WORDS}") - first_block
+        pieces = filled.select("*", F.explode(F.sequence(F.lit(0).cast("long"), blocks)).alias("nth"))
+    pieces = pieces.withColumn("block", first_block + F.col("nth"))
+    begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
+    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
+    passage = F.struct(
+        (begin - F.col("block") * BLOCK_WORDS).alias("place"), "bucket", "at", "doc_id",
+        (begin - F.col("start")).alias("first_word"), (end - begin).alias("words"),
+        *([F.col("passage").alias("text")] if has_text else []),
+    )
+    contents = pieces.groupBy("key", "block").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
+
+    def shortened(one: Column) -> Column:
+        """The part of a passage that lies in the words its slot takes."""
+        left = F.least(one["words"], F.col("words") - one["place"])
+        text = F.when(left < one["words"], _first_words(one["text"], left)).otherwise(one["text"]) if has_text else None
+        return F.struct(
+            one["doc_id"].alias("doc_id"), one["bucket"].alias("bucket"), one["at"].alias("at"),
+            one["first_word"].alias("first_word"), left.alias("words"), *([text.alias("text")] if has_text else []),
+        )
+
+    taken = F.transform(F.filter("passages", lambda one: one["place"] < F.col("words")), shortened)
+    return draw_slots(targets, shard_words).join(contents, ["key", "block"]).select(
+        "key", "shard", "slot", "block", "words", taken.alias("passages")
+    )
+
+
+def mixed_blocks(docs: DataFrame, targets: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """``shard, source, slot, block, words, passages``: the blocks of the mix with their texts.
+
+    ``docs`` has ``doc_id, source, text``. ``slot`` numbers a source's blocks in
+    the order they are taken. A block's ``passages`` (``doc_id, first_word, words,
+    text``) are in order, with the white space they had.
+    """
+    sized = docs.select(
+        "doc_id", _source_key(F.col("source")).alias("key"), text_size(F.col("text")).alias("size"), "text"
+    )
+    passages = F.transform("passages", lambda one: F.struct(*(one[name].alias(name) for name in ("doc_id", "first_word", "words", "text"))))
+    return _draw_blocks(_lay_out(sized), stored(targets), shard_words).select(
+        "shard", F.when(F.col("key") != "", F.expr("substring(key, 2)")).alias("source"), "slot", "block", "words",
+        passages.alias("passages"),
+    )
+
+
 def mix(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``doc_id, size, source_size, target, taken, copies`` for every row of ``document_sizes``.
 
-    ``taken`` counts the words the mix takes from the document, repeats
-    included; ``copies`` how often it takes the document's first word.
+    ``taken`` counts the words that the mixed blocks hold of the document,
+    repeats included; ``copies`` how often they hold its first word.
     """
     targets = stored(targets)
     laid = _lay_out(sizes)
-    last = F.col("start") + F.greatest(F.col("size"), F.lit(1)) - 1
-    pieces = laid.select(
-        "*", F.explode(F.sequence(F.expr(f"start div {BLOCK_WORDS}"), F.floor(last / BLOCK_WORDS))).alias("block")
-    ).select(
-        "*",
-        F.greatest(F.col("start") - F.col("block") * BLOCK_WORDS, F.lit(0)).alias("from"),
-        F.least(F.col("start") + F.col("size") - F.col("block") * BLOCK_WORDS, F.lit(BLOCK_WORDS)).alias("to"),
-    )
-    slots = draw_slots(targets).select("key", "block", "words")
-    words = F.greatest(F.least(F.coalesce("words", F.lit(0)), "to") - F.col("from"), F.lit(0))
-    begins = (F.col("block") * BLOCK_WORDS + F.col("from") == F.col("start")) & (words > 0)
     taken = (
-        pieces.join(slots, ["key", "block"], "left")
-        .groupBy("key", "bucket", "at", "doc_id", "size")
-        .agg(
-            F.coalesce(F.sum(words), F.lit(0)).alias("taken"),
-            F.coalesce(F.sum(begins.cast("long")), F.lit(0)).alias("copies"),
-        )
+        _draw_blocks(laid, targets)
+        .select("key", F.explode("passages").alias("one"))
+        .groupBy("key", "one.bucket", "one.at")
+        .agg(F.sum("one.words").alias("taken"), F.count_if(F.col("one.first_word") == 0).alias("copies"))
+    )
+    counted = laid.join(taken, ["key", "bucket", "at"], "left").join(targets, "key")
+    return counted.select(
+        "doc_id", "size", "source_size", "target",
+        *(F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in ("taken", "copies")),
     )
-    return taken.join(targets, "key").select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document a mix takes in which the sources weigh 1, 2, 3 in turn."""
-    sizes = document_sizes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    return mix(sizes, shared_targets(sizes))
+    """The blocks of a mix in which the sources weigh 1, 2, 3 in turn."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return mixed_blocks(docs, shared_targets(document_sizes(docs)))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
