@@ -206,6 +206,18 @@ def test_tokens_are_counted_across_blocks(spark):
     assert sorted(map(tuple, counted.collect())) == sorted(expected)
 
 
+def test_token_files_may_be_larger_than_a_value(spark, scratch):
+    folder = os.path.join(scratch, "large token files")
+    os.makedirs(folder)
+    for name, zeros in (("a", 2**30 + 5), ("b", 3)):
+        with open(f"{folder}/{name}", "wb") as file:
+            file.seek(2 * zeros)  # leaves a hole that reads as zeros and takes no space
+            file.write(np.array([7, 1, 7], "<u2").tobytes())
+    blocks = token_counts.read_token_files(spark, folder)
+    found = {(r["file"][-1], r["start"], r["n_tokens"], r["complete"]) for r in token_counts.count_tokens(blocks, 7, id_bytes=2).collect()}
+    assert found == {("a", 0, 2**30 + 6, True), ("a", 2**30 + 6, 2, True), ("b", 0, 4, True), ("b", 4, 2, True)}
+
+
 def test_exact_duplicates_and_later_batches(spark, texts):
     table = f"digests_{uuid.uuid4().hex[:8]}"
     groups = defaultdict(list)

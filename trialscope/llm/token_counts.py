@@ -13,27 +13,58 @@ Files don't share documents. Blocks must hold whole ids.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
+# Blocks that a task reads where there are many.
+TASK_BLOCKS = 32
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, a path as Spark names it, and the path within it."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@") if ":" in path else path)
 
 
 def read_token_files(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``file, block, data``: the bytes of flat token files, in blocks.
+    """``file, block, data``: the bytes of flat token files of any size, in blocks.
 
-    Spark hands over a binary file as one value, so a file may have up to 2 GB.
+    Files are listed with their lengths only; each task then reads its own
+    ranges. Where Python can't open the store, Spark hands over each file as one
+    value, so there a file may have up to 2 GB.
     """
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    return files.select(
-        F.col("path").alias("file"),
-        F.explode(F.expr(f"sequence(0L, (length - 1) div {block_bytes})")).alias("block"),
-        "content",
-    ).select("file", "block", F.expr(f"substring(content, int(block * {block_bytes} + 1), {block_bytes})").alias("data"))
+    files = spark.read.format("binaryFile").load(path).where("length > 0").withColumnRenamed("path", "file")
+    block = F.explode(F.expr(f"sequence(0L, (length - 1) div {block_bytes})")).alias("block")
+    ranges = files.select("file", block)
+    any_file = files.select("file").first()
+    try:
+        if any_file:
+            open_store(any_file["file"])
+    except (OSError, ValueError, NotImplementedError):
+        data = F.expr(f"substring(content, int(block * {block_bytes} + 1), {block_bytes})").alias("data")
+        return files.select("file", block, "content").select("file", "block", data)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, number in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                store, place = open_store(file)
+                with store.open_input_file(place) as opened:
+                    data = opened.read_at(block_bytes, number * block_bytes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file]), pa.array([number], pa.int64()), pa.array([data], pa.binary())],
+                    names=["file", "block", "data"],
+                )
+
+    n = ranges.count()
+    tasks = max(1, min(n, max(4 * spark.sparkContext.defaultParallelism, n // TASK_BLOCKS)))
+    return ranges.repartition(tasks).mapInArrow(read, "file string, block long, data binary")
 
 
 def count_tokens(blocks: DataFrame, end_id: int, id_bytes: int = 4) -> DataFrame:
