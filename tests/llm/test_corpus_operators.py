@@ -358,6 +358,14 @@ def test_token_blocks_return_the_tokenizers_ids(spark, texts):
     assert token_blocks.token_index(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_long_repeated_passages_become_few_symbols():
+    ids = np.tile(np.random.default_rng(5).permutation(1000).astype("<u4"), 64)
+    rules, lengths, sequence = token_blocks.compress(ids, 1000)
+    assert len(sequence) < 1000 and lengths.max() > 32
+    stored = [part.astype("<u4").tobytes() for part in (rules, lengths, sequence)]
+    assert np.array_equal(token_blocks.BlockReader(*stored, 1000, 4).read(), ids)
+
+
 def test_any_stretch_of_a_compressed_block_can_be_read():
     ids = np.random.default_rng(4).zipf(1.3, 40_000).clip(max=999).astype("<u4")
     rules, lengths, sequence = token_blocks.compress(ids, 1000)

@@ -40,7 +40,6 @@ from trialscope.session import new_run_folder
 
 BLOCK_TOKENS = 1_000_000
 END_ID = 2
-ROUNDS = 5
 PAIRS_PER_ROUND = 3000
 LEAST_COUNT = 8
 # Words whose ids a task remembers; the table is emptied when it grows beyond this.
@@ -115,14 +114,13 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     """``rules, lengths, sequence`` of a Re-Pair grammar for ``ids``, all below ``first_symbol``.
 
     Each round replaces the most frequent pairs at once instead of one alone;
-    where two chosen pairs overlap, the first is replaced.
+    where two chosen pairs overlap, the first is replaced. Rounds go on until no
+    pair occurs ``LEAST_COUNT`` times.
     """
     sequence = ids.astype(np.uint32)
     lengths = np.ones(first_symbol, np.uint32)
     rules = np.empty((0, 2), np.uint32)
-    for _ in range(ROUNDS):
-        if len(sequence) < 2 * LEAST_COUNT:
-            break
+    while len(sequence) >= 2 * LEAST_COUNT:
         pairs = (sequence[:-1].astype(np.uint64) << np.uint64(32)) | sequence[1:]
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
