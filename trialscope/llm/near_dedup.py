@@ -54,28 +54,37 @@ def _salted(answers: DataFrame) -> DataFrame:
     return answers.select("*", F.explode("salts").alias("salt")).drop("salts")
 
 
-def linked_groups(links: DataFrame) -> DataFrame:
-    """``node, root``: the smallest node that each linked node is connected to, for ``a, b`` links.
+def _contracted(links: DataFrame) -> DataFrame:
+    """``a, b`` links, b the smaller node, that connect the same nodes in fewer steps.
 
-    Each turn joins every node's larger neighbours to its smallest neighbour,
-    then its smaller neighbours likewise, until all links are stars.
+    Every node's larger neighbours are linked to its smallest neighbour, then its
+    smaller neighbours likewise. Links of one node are spread over several join keys,
+    since the centre of a large group has very many.
     """
-    pairs = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    salt = F.pmod(F.xxhash64("b"), F.lit(SALTS)).alias("salt")
+    both = links.select("a", "b").union(links.select("b", "a")).select("*", salt)
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"), F.collect_set("salt").alias("salts"))
+    large = both.where("b > a").join(_salted(smallest), ["a", "salt"]).select(F.col("b").alias("a"), F.col("root").alias("b"))
+    large = large.where("a > b")
+    least = large.groupBy("a").agg(F.min("b").alias("root"))
+    small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).union(least)
+    return stored(small.where("a > b"))
+
+
+def _nearest_roots(links: DataFrame) -> DataFrame:
+    """``node, root``: the smallest node each node is linked to; nodes without a smaller one are left out."""
+    return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``node, root``: the smallest node that each other linked node is connected to, for ``a, b`` links."""
+    pairs, state = links, None
     while True:
-        both = pairs.union(pairs.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        large = stored(large.where("a > b").distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).union(least)
-        pairs = stored(small.where("a > b").distinct())
+        pairs = _contracted(pairs)
         found = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == state:
-            break
+            return _nearest_roots(pairs)
         state = found
-    roots = pairs.select(F.col("b").alias("node")).distinct()
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", F.col("node").alias("root")))
 
 
 def _text_key(text: Column) -> Column:
@@ -140,18 +149,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(with_text_results(texts, "shingles array<long>", _shingle_sets, carry=["node"]))
 
     tried = stored(met.where("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
-    links = stored(_similar(tried, sets))
-    groups = stored(linked_groups(links))
-    undecided = _undecided(met, groups)
+    # Between the searches, nearly complete groups do: they only save comparisons.
+    links = _contracted(stored(_similar(tried, sets)))
+    undecided = _undecided(met, _nearest_roots(links))
     if not undecided.isEmpty():
         limits = stored(_overlap_limits(undecided, sets).join(own, "node"))
-        for find_pairs in (_pairs_with_typical, _pairs_between_groups):
-            pairs = stored(find_pairs(_undecided(met, groups).join(limits, "node")).join(tried, ["a", "b"], "left_anti"))
-            tried = tried.union(pairs)
-            found = stored(_similar(pairs, sets))
-            if not found.isEmpty():
-                links = links.union(found)
-                groups = stored(linked_groups(links))
+        pairs = stored(_pairs_with_typical(undecided.join(limits, "node")).join(tried, ["a", "b"], "left_anti"))
+        tried = tried.union(pairs)
+        links = _contracted(links.union(stored(_similar(pairs, sets))))
+        undecided = _undecided(met, _nearest_roots(links))
+        pairs = _pairs_between_groups(undecided.join(limits, "node")).join(tried, ["a", "b"], "left_anti")
+        links = links.union(stored(_similar(pairs, sets)))
+    groups = linked_groups(links)
 
     rooted = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("size").alias("class_size"))
