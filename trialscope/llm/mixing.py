@@ -269,7 +269,8 @@ def _draw_blocks(laid: DataFrame, targets: DataFrame, shard_words: int = SHARD_W
         )
 
     taken = F.transform(F.filter("passages", lambda one: one["place"] < F.col("words")), shortened)
-    return draw_slots(targets, shard_words).join(contents, ["key", "block"]).select(
+    # There are as many slots as blocks. Stored, their size is known, so Spark doesn't take them for a small table.
+    return stored(draw_slots(targets, shard_words)).join(contents, ["key", "block"]).select(
         "key", "shard", "slot", "block", "words", taken.alias("passages")
     )
 
@@ -313,9 +314,9 @@ def mix(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The blocks of a mix in which the sources weigh 1, 2, 3 in turn."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return mixed_blocks(docs, shared_targets(document_sizes(docs)))
+    """What a mix takes of every document, with sources that weigh 1, 2, 3 in turn."""
+    sizes = document_sizes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return mix(sizes, shared_targets(sizes)).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
