@@ -9,7 +9,7 @@ into a partial group limit before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,3 +43,20 @@ def top_k_per_group(
     window = Window.partitionBy(*group).orderBy(*count_order(count_name, key))
     ranked = counts.withColumn(rank_name, F.row_number().over(window))
     return ranked.where(F.col(rank_name) <= k)
+
+
+def tally(rows: DataFrame, labels: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    """``keys, analysis, label, n``: several frequency tables from one pass over the rows.
+
+    ``labels`` gives, for each analysis, the array of labels a row counts for; a null or
+    empty array counts for none, a null label is a label of its own.
+    """
+
+    def named(analysis: str, found: Column) -> Column:
+        one = lambda label: F.struct(F.lit(analysis).alias("analysis"), label.alias("label"))
+        return F.transform(F.coalesce(found, F.array().cast("array<string>")), one)
+
+    pairs = [named(analysis, found) for analysis, found in labels.items()]
+    return rows.select(*keys, F.explode(F.concat(*pairs)).alias("one")).groupBy(*keys, "one.analysis", "one.label").agg(
+        F.count(F.lit(1)).alias("n")
+    )

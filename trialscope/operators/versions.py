@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from trialscope.session import checkpointed
+from trialscope.session import checkpointed, stored
 
 # Buckets of a current table; fixed when the table is created. Size it so a
 # bucket holds a few hundred megabytes (thousands of buckets for very large tables).
@@ -69,10 +69,11 @@ def upsert(
 ) -> None:
     """Merge ``updates`` into the bucketed table at ``path`` keeping the greatest version per key.
 
-    Idempotent: applying the same updates again leaves the table unchanged.
+    Idempotent: applying the same updates again leaves the table unchanged. The
+    updates are computed once, however many steps read them.
     """
     keys = _keys(key)
-    candidates = updates.withColumn("bucket", bucket_of(keys, buckets))
+    candidates = stored(updates.withColumn("bucket", bucket_of(keys, buckets)), "updates")
     current = read_table_or_none(spark, path, candidates.schema)
     if current is not None:
         # Only the buckets the updates touch are read back; there are at most ``buckets`` numbers.

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.plans import current, estimates, registry, releases, reports, sponsors, violations
+from trialscope.plans import current, estimates, registry, releases, reports, sponsors, studies, violations
 from trialscope.schema import LANDED_LINES_SCHEMA, TRIALS_COLUMNS, TRIALS_SCHEMA
-from trialscope.session import new_run_folder
+from trialscope.session import new_run_folder, stored
 from trialscope.streaming import registry as streams
 from trialscope.sources import archives, catalog, landed, staging
 from trialscope.sources.tables import (
@@ -396,6 +396,69 @@ def ultimate_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return violations.ultimate_parent(_violations(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- sponsors, studies and penalties
+
+def similar_sponsor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of sponsor names that one typing error turns into each other."""
+    return sponsors.similar_sponsor_names(_trials(spark, tables_dir))
+
+
+def sponsor_parent_matches_normalized(spark: SparkSession, tables_dir: str, release: str = registry.DEFAULT_RELEASE) -> DataFrame:
+    """Names that sponsors and penalised parents share in normal form, with every raw spelling."""
+    return sponsors.sponsor_parent_matches_normalized(_trials(spark, tables_dir), _violations(spark, tables_dir), release)
+
+
+def penalised_sponsor_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How studies ended in every release, for penalised sponsors and for all others."""
+    return sponsors.penalised_sponsor_outcomes(_trials(spark, tables_dir), _violations(spark, tables_dir))
+
+
+def condition_tokens_normalized(spark: SparkSession, tables_dir: str, release: str = registry.DEFAULT_RELEASE) -> DataFrame:
+    """Condition frequencies without padding and case, next to the raw spellings."""
+    return releases.condition_tokens_normalized(_trials(spark, tables_dir), release)
+
+
+def study_durations(spark: SparkSession, tables_dir: str, release: str = registry.DEFAULT_RELEASE) -> DataFrame:
+    """Months from start to completion of completed studies, per study type."""
+    return studies.study_durations(_trials(spark, tables_dir), release)
+
+
+def condition_intervention_kinds(spark: SparkSession, tables_dir: str, release: str = registry.DEFAULT_RELEASE) -> DataFrame:
+    """Distinct studies per condition and kind of intervention."""
+    return studies.condition_intervention_kinds(_trials(spark, tables_dir), release)
+
+
+def penalties_before_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current study of a penalised parent, the latest penalty before it started and how many there were."""
+    return studies.penalties_before_study(stored(merge_releases_current(spark, tables_dir)), _violations(spark, tables_dir))
+
+
+def study_version_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What every study's record said from which release to which, kept in a table below ``target`` (new by default)."""
+    target = target or new_run_folder(spark, "history")
+    studies.extend_history(spark, target, _trials(spark, tables_dir))
+    return studies.read_history(spark, target)
+
+
+def archive_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies that were lost or altered between the archives and the published table."""
+    return releases.archive_load_audit(stage_archives(spark, tables_dir), _trials(spark, tables_dir))
+
+
+def staged_releases_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Stage all archives below ``target`` (new by default) and compare their releases."""
+    return reports.staged_releases_report(spark, _archives(spark, tables_dir), _violations(spark, tables_dir), target)
+
+
+def refresh_current_report(
+    spark: SparkSession, tables_dir: str, target: str | None = None, year: str = "2022", k: int = 10
+) -> DataFrame:
+    """Bring the landed files into lasting tables below ``target`` (new by default) and report on the current studies."""
+    target = target or new_run_folder(spark, "refresh")
+    tables = _trials(spark, tables_dir), _violations(spark, tables_dir), _landed(spark, tables_dir)
+    return reports.refresh_current_report(spark, target, *tables, year=year, k=int(k))
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:

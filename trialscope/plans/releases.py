@@ -7,10 +7,10 @@ single task ever holds one release's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialscope.functions.text import is_nonblank, month_number, month_prefix
+from trialscope.functions.text import is_nonblank, month_number, month_prefix, strip_white
 from trialscope.operators.counting import frequencies, top_k_per_group
 from trialscope.plans.registry import (
     DEFAULT_RELEASE,
@@ -20,6 +20,7 @@ from trialscope.plans.registry import (
     release_rows,
 )
 from trialscope.schema import MONTHS, REGISTRY_FIELDS, TRIALS_COLUMNS
+from trialscope.sources.staging import dataset_release
 
 
 def studies_per_release(trials: DataFrame) -> DataFrame:
@@ -164,6 +165,49 @@ def completion_year_trend(trials: DataFrame) -> DataFrame:
     )
 
 
+def condition_tokens_normalized(trials: DataFrame, release: str = DEFAULT_RELEASE) -> DataFrame:
+    """Condition tokens of a release without outer white space and in lower case, next to their raw spellings.
+
+    ``top_spelling`` is the raw token with most occurrences, ties to the smaller one.
+    """
+    raw = frequencies(condition_occurrences(release_rows(trials, release).select("conditions")), ["condition"], "n")
+    best = F.max_by(F.struct(F.col("condition").alias("spelling"), "n"), F.struct("n", "precedence"))
+    # Of equally frequent tokens the smaller one counts, so the order of tokens is turned round.
+    order = Window.partitionBy("normal", "n").orderBy(F.desc("condition"))
+    ranked = raw.withColumn("normal", F.lower(strip_white("condition"))).withColumn("precedence", F.row_number().over(order))
+    return ranked.groupBy("normal").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("spellings"), best.alias("best")).select(
+        F.col("normal").alias("condition"), "n", "spellings",
+        F.col("best.spelling").alias("top_spelling"), F.col("best.n").alias("top_n"),
+    )
+
+
+def archive_load_audit(staged: DataFrame, trials: DataFrame) -> DataFrame:
+    """Studies whose archived and published records of a release differ, and how.
+
+    Records are compared by a digest of their nine fields, so only digests are shuffled. Each
+    digest of a study is reduced to one row that tells which sides have it; a study differs if one
+    side alone has any.
+    """
+
+    def records(rows: DataFrame, release: Column, side: str) -> DataFrame:
+        # JSON keeps field boundaries and leaves out NULL fields.
+        fields = F.struct(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in REGISTRY_FIELDS))
+        return rows.where("id IS NOT NULL").select(
+            release.alias("release"), "id", F.sha2(F.to_json(fields), 256).alias("record"),
+            *(F.lit(side == one).alias(one) for one in ("archived", "published")),
+        )
+
+    both = records(staged, dataset_release(F.col("dataset")), "archived").unionByName(records(trials, F.col("release"), "published"))
+    found = both.groupBy("release", "id", "record").agg(F.bool_or("archived").alias("archived"), F.bool_or("published").alias("published"))
+    counts = found.groupBy("release", "id").agg(
+        F.count_if("archived").alias("archived"), F.count_if("published").alias("published"),
+        F.count_if(F.col("archived") != F.col("published")).alias("single"),
+    )
+    finding = F.when(F.col("published") == 0, "not_published").when(F.col("archived") == 0, "not_archived").otherwise("differs")
+    return counts.where("single > 0").select("release", "id", "archived", "published", finding.alias("finding"))
+
+
+
 STUDIES_PER_RELEASE_SQL = """
 SELECT t.release, t.rows, t.studies, r.records FROM
   (SELECT release, count(*) AS rows, count(DISTINCT id) AS studies FROM trials GROUP BY release) AS t

@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.functions.text import condition_tokens, field_at, is_nonblank, month_number, month_prefix
-from trialscope.operators.counting import frequencies, top_k
+from trialscope.operators.counting import frequencies, tally, top_k, top_k_per_group
 from trialscope.operators.joins import broadcast_if_small, exclude_listed
-from trialscope.plans import registry
+from trialscope.plans import current, registry
 from trialscope.plans.registry import DEFAULT_RELEASE, DEFAULT_YEAR, parent_names
 from trialscope.schema import LISTED_TYPES, MONTHS
-from trialscope.session import checkpointed
-from trialscope.sources.archives import read_archive_lines
+from trialscope.session import checkpointed, new_run_folder, stored
+from trialscope.sources import landed, staging
+from trialscope.sources.archives import corrupt_archives, read_archive_lines
 from trialscope.sources.catalog import ensure_database, publish
+from trialscope.sources.folders import read_text_folder
 
 
 def _part(df: DataFrame, analysis: str, label: Column | None, n: Column | str) -> DataFrame:
@@ -176,6 +178,109 @@ def archive_month_report(
     return _union(parts)
 
 
+# ---------------------------------------------------------------- from files to answers
+
+def text_folder_report(
+    spark: SparkSession, folder: str, release: str = "2022", year: str = "2022", work: str | None = None
+) -> DataFrame:
+    """The data-frame analyses over a folder of registry (``.psv``) and penalty (``.csv``) text files.
+
+    The parsed rows go to ``registry`` and ``violations`` below ``work`` (a new folder by
+    default), bad lines with their file, line number and reason to ``registry_quarantine`` and
+    ``violations_quarantine``.
+    """
+    work = work or new_run_folder(spark, "text_folder")
+    lines = read_text_folder(spark, folder)
+    landed.ingest_registry_files(lines, f"{work}/registry", f"{work}/registry_quarantine")
+    landed.ingest_violation_files(lines, f"{work}/violations", f"{work}/violations_quarantine")
+    return registry_report_frames(
+        landed.read_registry_table(spark, f"{work}/registry"),
+        landed.read_violation_table(spark, f"{work}/violations"),
+        release,
+        year,
+    )
+
+
+def _completed_months(year: Column) -> Column:
+    """The month of a row that was completed in ``year``, as a list of one, otherwise an empty list."""
+    done = (F.col("status") == "Completed") & F.endswith("completion", year)
+    return F.when(done, F.array(month_prefix("completion")))
+
+
+def staged_releases_report(
+    spark: SparkSession, archives: DataFrame, violations: DataFrame, work: str | None = None
+) -> DataFrame:
+    """Studies, types, top conditions, top unlisted sponsors and completed months of every archived release.
+
+    The archives are staged below ``work``, one partition per dataset, and read back once for
+    all releases and analyses together. Archives that can't be read and members with unsafe
+    names are listed in ``issues`` there.
+    """
+    work = work or new_run_folder(spark, "staged_releases")
+    staging.stage_archives(archives, f"{work}/datasets")
+    corrupt_archives(archives).write.mode("overwrite").parquet(f"{work}/issues")
+    rows = staging.read_staged(spark, f"{work}/datasets").withColumn("release", staging.dataset_release(F.col("dataset")))
+    labels = {
+        "studies": F.array("id"),
+        "types": F.array("type"),
+        "conditions": condition_tokens("conditions"),
+        "unlisted_sponsors": F.array("sponsor"),
+        "completed_months": _completed_months(F.col("release")),
+    }
+    counts = stored(tally(rows, labels, ["release"]), "release_counts")
+
+    def of(analysis: str) -> DataFrame:
+        return counts.where(F.col("analysis") == analysis)
+
+    sponsors = exclude_listed(of("unlisted_sponsors").where("label IS NOT NULL"), "label", parent_names(violations), broadcast=True)
+    studies = of("studies").groupBy("release", "analysis").agg(F.count("label").alias("n"))
+    parts = [
+        studies.withColumn("label", F.lit(None).cast("string")),
+        counts.where(F.col("analysis").isin("types", "completed_months")),
+        top_k_per_group(of("conditions"), ["release"], "label", 5),
+        top_k_per_group(sponsors, ["release"], "label", 10),
+    ]
+    return _union([part.select("release", "analysis", "label", "n") for part in parts])
+
+
+def refresh_current_report(
+    spark: SparkSession,
+    target: str,
+    trials: DataFrame,
+    violations: DataFrame,
+    lines: DataFrame,
+    year: str = "2022",
+    k: int = 10,
+) -> DataFrame:
+    """Bring newly landed files into the lasting tables below ``target``, then report on the current studies.
+
+    ``current`` holds one row per study and ``penalties`` the penalty rows by file, those of
+    ``violations`` under the name ``published``; ``registry`` has the parsed registry lines. Bad lines
+    are in ``registry_quarantine`` and ``penalties_quarantine``. Running again with the same
+    inputs leaves all of them as they are.
+    """
+    current.merge_releases(spark, f"{target}/current", trials)
+    landed.ingest_registry_files(lines, f"{target}/registry", f"{target}/registry_quarantine")
+    parsed = landed.read_registry_table(spark, f"{target}/registry")
+    current.upsert_current(spark, f"{target}/current", current.landed_candidates(parsed))
+    landed.ingest_violation_files(lines, f"{target}/penalties", f"{target}/penalties_quarantine")
+    landed.publish_violation_rows(violations, f"{target}/penalties", "published")
+
+    studies = current.read_current(spark, f"{target}/current")
+    penalties = landed.read_violation_table(spark, f"{target}/penalties")
+    labels = {
+        "statuses": F.array("status"),
+        "types": F.array("type"),
+        "unlisted_sponsors": F.array("sponsor"),
+        "completed_months": _completed_months(F.lit(year)),
+    }
+    counts = stored(tally(studies, labels), "current_counts")
+    is_sponsor = F.col("analysis") == "unlisted_sponsors"
+    sponsors = exclude_listed(counts.where(is_sponsor & F.col("label").isNotNull()), "label", parent_names(penalties))
+    total = studies.agg(F.count(F.lit(1)).alias("n"))
+    return _union([_part(total, "studies", None, "n"), counts.where(~is_sponsor), top_k(sponsors, "label", k)])
+
+
 REGISTRY_REPORT_FRAMES_SQL = """
 SELECT 'studies' AS analysis, CAST(NULL AS VARCHAR) AS label, count(*) AS n
 FROM (SELECT DISTINCT id FROM trials WHERE release = '2021') AS d

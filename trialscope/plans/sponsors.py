@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from trialscope.functions.text import name_normal_form
 from trialscope.operators.counting import frequencies, top_k, top_k_per_group
 from trialscope.operators.joins import distinct_keys, exclude_listed
+from trialscope.operators.similar import one_edit_apart
 from trialscope.plans.registry import DEFAULT_RELEASE, parent_names, release_rows
+from trialscope.session import stored
 
 
 def sponsor_study_counts(trials: DataFrame, release: str = DEFAULT_RELEASE) -> DataFrame:
@@ -104,6 +106,47 @@ def listed_sponsor_violations(
     )
 
 
+def similar_sponsor_names(trials: DataFrame) -> DataFrame:
+    """Pairs of sponsor names, in normal form, that one typing error turns into each other, with their rows."""
+    spelled = frequencies(trials.where(F.col("sponsor").isNotNull()), ["sponsor"], "rows")
+    names = spelled.groupBy(name_normal_form("sponsor").alias("name")).agg(F.sum("rows").alias("rows"))
+    names = stored(names, "sponsor_names")
+    a, b = (names.select(F.col("name").alias(f"name_{side}"), F.col("rows").alias(f"rows_{side}")) for side in "ab")
+    return one_edit_apart(names).join(a, "name_a").join(b, "name_b").select("name_a", "name_b", "rows_a", "rows_b")
+
+
+def sponsor_parent_matches_normalized(
+    trials: DataFrame, violations: DataFrame, release: str = DEFAULT_RELEASE
+) -> DataFrame:
+    """Names that sponsors of a release and penalised parents share in normal form, with every raw spelling of each side."""
+
+    def spellings(rows: DataFrame, column: str, side: str) -> DataFrame:
+        counts = frequencies(rows.where(F.col(column).isNotNull()), [column], "n")
+        return counts.groupBy(name_normal_form(column).alias("normal")).agg(
+            F.sort_array(F.collect_list(column)).alias(f"{side}_spellings"), F.sum("n").alias(f"{side}_rows")
+        )
+
+    sponsors = spellings(release_rows(trials, release), "sponsor", "sponsor")
+    return sponsors.join(spellings(violations, "parent_company", "parent"), "normal").select(
+        "normal", "sponsor_spellings", "parent_spellings",
+        F.col("sponsor_rows").alias("trial_rows"), F.col("parent_rows").alias("violation_rows"),
+    )
+
+
+def penalised_sponsor_outcomes(trials: DataFrame, violations: DataFrame) -> DataFrame:
+    """How studies ended in every release, for sponsors that are penalised parents and for all others."""
+    by_sponsor = trials.where(F.col("sponsor").isNotNull()).groupBy("release", "sponsor").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *(F.count_if(F.col("status") == status).alias(status.lower()) for status in ("Completed", "Terminated", "Withdrawn")),
+    )
+    parents = parent_names(violations)
+    marked = by_sponsor.join(parents, by_sponsor["sponsor"] == parents["key"], "left")
+    totals = marked.groupBy("release", F.col("key").isNotNull().alias("penalised")).agg(
+        *(F.sum(name).alias(name) for name in ("rows", "completed", "terminated", "withdrawn"))
+    )
+    return totals.withColumn("terminated_share", F.try_divide("terminated", F.col("completed") + F.col("terminated")))
+
+
 SPONSOR_STUDY_COUNTS_SQL = """
 SELECT sponsor, count(*) AS rows, count(DISTINCT id) AS studies
 FROM trials WHERE release = '2021' GROUP BY sponsor
@@ -166,3 +209,28 @@ WHERE release = '2021' AND sponsor IS NOT NULL
     SELECT {_normal_sql('parent_company')} FROM violations WHERE parent_company IS NOT NULL)
 GROUP BY 1 ORDER BY n DESC, sponsor ASC LIMIT 10
 """
+
+SPONSOR_PARENT_MATCHES_NORMALIZED_SQL = f"""
+SELECT normal, sponsor_spellings, parent_spellings, trial_rows, violation_rows
+FROM (SELECT {_normal_sql('sponsor')} AS normal, list_sort(list(DISTINCT sponsor)) AS sponsor_spellings, count(*) AS trial_rows
+      FROM trials WHERE release = '2021' AND sponsor IS NOT NULL GROUP BY 1) AS s
+JOIN (SELECT {_normal_sql('parent_company')} AS normal, list_sort(list(DISTINCT parent_company)) AS parent_spellings,
+             count(*) AS violation_rows
+      FROM violations WHERE parent_company IS NOT NULL GROUP BY 1) AS p USING (normal)
+"""
+
+PENALISED_SPONSOR_OUTCOMES_SQL = """
+SELECT release, penalised, count(*) AS rows, count(*) FILTER (status = 'Completed') AS completed,
+       count(*) FILTER (status = 'Terminated') AS terminated, count(*) FILTER (status = 'Withdrawn') AS withdrawn,
+       count(*) FILTER (status = 'Terminated') / nullif(count(*) FILTER (status IN ('Completed', 'Terminated')), 0) AS terminated_share
+FROM (SELECT *, sponsor IN (SELECT parent_company FROM violations WHERE parent_company IS NOT NULL) AS penalised
+      FROM trials WHERE sponsor IS NOT NULL) AS t
+GROUP BY release, penalised
+"""
+
+SIMILAR_SPONSOR_NAMES_SQL = f"""
+WITH names AS (SELECT {_normal_sql('sponsor')} AS name, count(*) AS rows FROM trials WHERE sponsor IS NOT NULL GROUP BY 1)
+SELECT a.name AS name_a, b.name AS name_b, a.rows AS rows_a, b.rows AS rows_b
+FROM names a JOIN names b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 1
+WHERE levenshtein(a.name, b.name) = 1
+"""

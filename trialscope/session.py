@@ -109,3 +109,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """``df`` written as a table in the session's shared folder and read back.
+
+    Each row is computed once, however often the result is used, and a lost
+    executor costs a new read. (``checkpoint()`` computes its last stage twice.)
+    """
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -31,6 +31,11 @@ def dataset_name(archive_path: Column) -> Column:
     return F.regexp_replace(F.regexp_extract(archive_path, r"([^/]*)$", 1), r"\.zip\z", "")
 
 
+def dataset_release(dataset: Column) -> Column:
+    """The four digits after ``registry_`` in a dataset's name; NULL if there are none."""
+    return F.nullif(F.regexp_extract(dataset, r"registry_([0-9]{4})", 1), F.lit(""))
+
+
 def staged_rows(archive_lines: DataFrame) -> DataFrame:
     """Registry records of each archive, parsed by its members' header.
 
