@@ -31,7 +31,8 @@ import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm.texts import stored, with_text_results
+from trialscope.llm.texts import with_text_results
+from trialscope.session import stored
 
 WINDOW_WORDS = 10
 AUTOMATON_BYTES = 1_000_000
@@ -175,6 +176,6 @@ def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with the columns they came with."""
-    own = [name for name in docs.columns if name not in ("n_hit",)]
-    return find_contamination(docs, benchmark).where("n_hit = 0").select(*own)
+    """The documents that hold no benchmark passage, with the columns they came with, whatever those are named."""
+    given = docs.select("text", F.struct(*docs.columns).alias("_doc"))
+    return find_contamination(given, benchmark, carry=["_doc"]).where("n_hit = 0").select("_doc.*")
