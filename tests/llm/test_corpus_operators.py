@@ -17,6 +17,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from trialscope.llm import chat_format, decontaminate, exact_dedup, license_scan, mixing, near_dedup, token_blocks
 from trialscope.llm import token_counts, toxicity, url_filter
 
@@ -110,6 +112,17 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     assert license_scan.find_licenses(frame(spark, rows), []).where("size(licenses) > 0").count() == 0
 
 
+def test_license_tags_are_read_as_they_stand(spark):
+    rows = [
+        (1, "# SPDX-License-Identifier: Apache-2.0\n# SPDX-License-Identifier: MIT.\nx = 1 /* SPDX-License-Identifier: MIT */"),
+        (2, "// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR MIT or so"), (3, None), (4, "SPDX-License-Identifier: "),
+    ]
+    found = frame(spark, rows).select("doc_id", license_scan.license_tags(F.col("text")).alias("tags")).collect()
+    assert {row["doc_id"]: row["tags"] for row in found} == {
+        1: ["Apache-2.0", "MIT"], 2: ["(GPL-2.0+ WITH Classpath-exception-2.0) OR MIT"], 3: [], 4: []
+    }
+
+
 def test_similar_licenses_are_told_apart():
     header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
               "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "

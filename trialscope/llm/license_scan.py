@@ -14,7 +14,11 @@ each text is hashed once.
 Defined results: null and empty texts hold no license. A notice that occurs
 several times in a text is reported once, with the stretch from its first to its
 last matching word in the first window that matches. Without notices nothing is
-found.
+found. Repeated rows are scanned alike, an empty table gives no rows, and an input
+column named ``licenses`` is replaced. Texts of any length are scanned whole.
+
+Source files often carry a tag instead, such as ``SPDX-License-Identifier: MIT``. It
+is too short for a window and is read as it stands; see ``license_tags``.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections import defaultdict
 from importlib import resources
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm.shingles import SHINGLE_WORDS, mixed, shingle_hashes
@@ -187,6 +191,13 @@ class Notices:
         ]
 
 
+def license_tags(text: Column) -> Column:
+    """The license expressions of all ``SPDX-License-Identifier`` tags in a text, each once, in order of name."""
+    one = r"\(*[A-Za-z0-9.+-]*[A-Za-z0-9+]\)*"
+    tag = rf"SPDX-License-Identifier:[ \t]*({one}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{one})*)"
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(tag), F.lit(1))))
+
+
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, carry: list[str] | None = None) -> DataFrame:
     """Add ``licenses``, the notices found in each whole text (``text``), in order of name.
 
@@ -202,8 +213,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The license notices in every document."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return find_licenses(docs, carry=["doc_id"]).select(
-        "doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses"
+    """The license notices and license tags in every document."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", license_tags(F.col("text")).alias("tags"))
+    return find_licenses(docs, carry=["doc_id", "tags"]).select(
+        "doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses", "tags"
     )
