@@ -117,7 +117,8 @@ def test_license_tags_are_read_as_they_stand(spark):
         (1, "# SPDX-License-Identifier: Apache-2.0\n# SPDX-License-Identifier: MIT.\nx = 1 /* SPDX-License-Identifier: MIT */"),
         (2, "// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR MIT or so"), (3, None), (4, "SPDX-License-Identifier: "),
     ]
-    found = frame(spark, rows).select("doc_id", license_scan.license_tags(F.col("text")).alias("tags")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.select("doc_id", license_scan.license_tags(F.col("text")).alias("tags")).collect()
     assert {row["doc_id"]: row["tags"] for row in found} == {
         1: ["Apache-2.0", "MIT"], 2: ["(GPL-2.0+ WITH Classpath-exception-2.0) OR MIT"], 3: [], 4: []
     }
