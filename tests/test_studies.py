@@ -11,6 +11,8 @@ import pytest
 from trialscope.operators.similar import one_edit_apart
 from trialscope.plans import releases, sponsors, studies
 from trialscope.schema import REGISTRY_FIELDS, TRIALS_SCHEMA
+from trialscope.sources import exports, landed
+from trialscope.sources.folders import read_text_folder
 
 DAY = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -87,6 +89,52 @@ def test_kinds_of_intervention_per_condition(spark):
     ]
 
 
+def test_related_conditions_are_ranked_by_studies(spark):
+    def study(id, conditions):
+        return {"release": "2021", "id": id, "conditions": conditions}
+
+    rows = trials(spark, study("1", "a,b,b, ,c"), study("1", "b,a"), study("2", "a,b"), study("3", "a,d"), study(None, "a,c"), study("4", "e"))
+    assert found(studies.related_conditions(rows, k=2)) == [
+        ("a", 1, "b", 2), ("a", 2, "c", 1), ("b", 1, "a", 2), ("b", 2, "c", 1), ("c", 1, "a", 1), ("c", 2, "b", 1), ("d", 1, "a", 1)
+    ]
+
+
+def test_running_studies_have_no_gaps(spark):
+    def study(start, end, kind="A"):
+        return {"type": kind, "start": start, "completion": end}
+
+    rows = trials(spark, study("Nov 2019", "Feb 2020"), study("Nov 2019", "Nov 2019"), study("Feb 2020", "Feb 2020"),
+                  study("Feb 2020", "Jan 2020"), study("Jan 0000", "Jan 2020"), study("Jan 2020", None), study("May 2020", "May 2020", None))
+    assert found(studies.running_studies_per_month(rows)) == [
+        ("A", dt.date(2019, 11, 1), 2, 1, 2), ("A", dt.date(2019, 12, 1), 0, 0, 1), ("A", dt.date(2020, 1, 1), 0, 0, 1),
+        ("A", dt.date(2020, 2, 1), 1, 2, 2), (None, dt.date(2020, 5, 1), 1, 1, 1),
+    ]
+
+
+def test_profile_of_a_field(spark):
+    values = [None, "", " \u2003", " a", "b", "b", " a", "c\u00a0"]
+    profile = releases.release_column_profile(trials(spark, *({"release": "2021", "sponsor": value} for value in values)))
+    rows = {row[1]: row[2:] for row in map(tuple, profile.collect())}
+    assert len(rows) == 9 and rows["sponsor"] == (8, 1, 2, 3, 5, " a", 2) and rows["id"] == (8, 8, 0, 0, 0, None, 0)
+
+
+def test_exported_files_give_back_every_record(spark, scratch):
+    texts = ["plain", " padded ", "a|b", 'say "x"', '"', "end\r", "", None]
+    records = [{"id": f"{n:03}", "sponsor": texts[n % 8], "interventions": texts[n // 8 % 8], "release": str(2020 + n % 2)} for n in range(90)]
+    rows = trials(spark, *records, {"id": "x", "sponsor": "two\nlines", "release": "2020"})
+    for _ in range(2):
+        lines = exports.export_registry(rows, f"{scratch}/export", file_records=20)
+    assert found(read_text_folder(spark, f"{scratch}/export/files")) == found(lines)
+    assert {row["file_name"] for row in lines.collect()} == {f"registry_{release}/batch_{n}.psv" for release in (2020, 2021) for n in range(3)}
+    back = landed.registry_rows(lines).select("id", "sponsor", "interventions", "release", "file_name", "line_no").collect()
+    assert sorted(tuple(row)[:4] for row in back) == [
+        (one["id"], one["sponsor"] or None, one["interventions"] or None, one["release"]) for one in records
+    ]
+    in_files = sorted(back, key=lambda row: (row["file_name"], row["line_no"]))
+    assert [row["id"] for row in in_files] == [one["id"] for one in sorted(records, key=lambda one: (one["release"], one["id"]))]
+    assert [row["id"] for row in spark.read.parquet(f"{scratch}/export/left_out").collect()] == ["x"]
+
+
 # ---------------------------------------------------------------- penalties
 
 def test_penalties_before_a_study(spark):

@@ -14,7 +14,7 @@ from trialscope.plans import current, estimates, registry, releases, reports, sp
 from trialscope.schema import LANDED_LINES_SCHEMA, TRIALS_COLUMNS, TRIALS_SCHEMA
 from trialscope.session import new_run_folder, stored
 from trialscope.streaming import registry as streams
-from trialscope.sources import archives, catalog, landed, staging
+from trialscope.sources import archives, catalog, exports, landed, staging
 from trialscope.sources.tables import (
     file_inventory,
     preview_first_file,
@@ -428,6 +428,27 @@ def condition_intervention_kinds(spark: SparkSession, tables_dir: str, release:
     return studies.condition_intervention_kinds(_trials(spark, tables_dir), release)
 
 
+def related_conditions(spark: SparkSession, tables_dir: str, release: str = registry.DEFAULT_RELEASE, k: int = 5) -> DataFrame:
+    """The conditions most often studied together with each condition."""
+    return studies.related_conditions(_trials(spark, tables_dir), release, int(k))
+
+
+def running_studies_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies that started, ended and were under way in every month, per study type."""
+    return studies.running_studies_per_month(merge_releases_current(spark, tables_dir))
+
+
+def release_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full, clean and varied every registry field of every release is."""
+    return releases.release_column_profile(_trials(spark, tables_dir))
+
+
+def export_current_registry(spark: SparkSession, tables_dir: str, target: str | None = None, file_records: int = exports.FILE_RECORDS) -> DataFrame:
+    """Deliver the current studies as extract files below ``target`` (new by default); return their lines."""
+    current_studies = stored(merge_releases_current(spark, tables_dir))
+    return exports.export_registry(current_studies, target or new_run_folder(spark, "export"), int(file_records))
+
+
 def penalties_before_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per current study of a penalised parent, the latest penalty before it started and how many there were."""
     return studies.penalties_before_study(stored(merge_releases_current(spark, tables_dir)), _violations(spark, tables_dir))

@@ -181,6 +181,30 @@ def condition_tokens_normalized(trials: DataFrame, release: str = DEFAULT_RELEAS
     )
 
 
+def release_column_profile(trials: DataFrame) -> DataFrame:
+    """Per release and registry field: missing, blank and padded values, distinct ones and the most frequent one.
+
+    Equal values are counted first, so each is looked at once, however many rows have it.
+    """
+    fields = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")) for name in REGISTRY_FIELDS))
+    values = trials.select("release", F.explode(fields).alias("one")).groupBy("release", "one.column_name", "one.value")
+    counts = values.agg(F.count(F.lit(1)).alias("rows")).withColumn("stripped", strip_white("value"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+
+    top = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("rows")).alias("rows"), "value")))
+    return counts.groupBy("release", "column_name").agg(
+        F.sum("rows").alias("n"),
+        rows_where(F.col("value").isNull()).alias("nulls"),
+        rows_where(F.col("stripped") == "").alias("blank"),
+        rows_where((F.col("stripped") != "") & (F.col("stripped") != F.col("value"))).alias("padded"),
+        F.count("value").alias("distinct_values"),
+        top["value"].alias("top_value"),
+        F.coalesce(-top["rows"], F.lit(0)).alias("top_n"),
+    )
+
+
 def archive_load_audit(staged: DataFrame, trials: DataFrame) -> DataFrame:
     """Studies whose archived and published records of a release differ, and how.
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from trialscope.functions.text import condition_tokens, is_nonblank, month_number, month_prefix, split_keep_empty, strip_white
 from trialscope.operators.asof import events_before
+from trialscope.operators.counting import top_k_per_group
 from trialscope.operators.joins import keep_listed
 from trialscope.operators.versions import read_table_or_none
 from trialscope.plans.registry import DEFAULT_RELEASE, parent_names, release_rows
@@ -79,6 +80,49 @@ def condition_intervention_kinds(trials: DataFrame, release: str = DEFAULT_RELEA
     )
 
 
+def related_conditions(trials: DataFrame, release: str = DEFAULT_RELEASE, k: int = 5) -> DataFrame:
+    """Per condition of a release, the ``k`` conditions that most distinct studies list together with it.
+
+    Each pair of a row's conditions is counted once and turned round afterwards.
+    """
+    rows = release_rows(trials, release).where(F.col("id").isNotNull())
+    listed = F.array_sort(F.array_distinct(F.filter(condition_tokens("conditions"), is_nonblank)))
+    pairs = (
+        rows.select("id", listed.alias("listed"))
+        .select("id", "listed", F.posexplode("listed").alias("at", "condition"))
+        .select("id", "condition", F.explode(F.expr("slice(listed, at + 2, size(listed))")).alias("related"))
+        .groupBy("condition", "related")
+        .agg(F.count_distinct("id").alias("studies"))
+    )
+    both = pairs.unionByName(pairs.select(F.col("related").alias("condition"), F.col("condition").alias("related"), "studies"))
+    return top_k_per_group(both, ["condition"], "related", k, count_name="studies").select("condition", "rank", "related", "studies")
+
+
+# ---------------------------------------------------------------- months
+
+def running_studies_per_month(current: DataFrame) -> DataFrame:
+    """Studies that started, ended and were under way in every month, per study type and without gaps.
+
+    Studies are reduced to counts per month first; the running number is carried along those.
+    """
+    start, end = month_index("start"), month_index("completion")
+    rows = current.select(F.col("type").alias("study_type"), start.alias("start"), end.alias("end")).where("start >= 12 AND end >= start")
+    events = rows.groupBy("study_type", "start", "end").agg(F.count(F.lit(1)).alias("n")).select(
+        "study_type",
+        F.explode(F.array(
+            F.struct(F.col("start").alias("month"), F.col("n").alias("started"), F.lit(0).cast("long").alias("ended")),
+            F.struct(F.col("end").alias("month"), F.lit(0).cast("long").alias("started"), F.col("n").alias("ended")),
+        )).alias("one"),
+    ).select("study_type", "one.*")
+    months = events.groupBy("study_type").agg(F.sequence(F.min("month"), F.max("month")).alias("months"))
+    no_event = months.select("study_type", F.explode("months").alias("month"), *(F.lit(0).cast("long").alias(name) for name in ("started", "ended")))
+    counts = events.unionByName(no_event).groupBy("study_type", "month").agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"))
+    so_far = Window.partitionBy("study_type").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.sum(F.col("started") - F.col("ended")).over(so_far) + F.col("ended")
+    first_day = F.make_date(F.expr("month div 12").cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    return counts.select("study_type", first_day.alias("month"), "started", "ended", running.alias("running"))
+
+
 # ---------------------------------------------------------------- penalties before a study
 
 def penalties_before_study(current: DataFrame, violations: DataFrame) -> DataFrame:
