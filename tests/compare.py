@@ -30,6 +30,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
+    if isinstance(value, dict):
+        return tuple(map(_norm, value.values()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.plans import current, estimates, registry, releases, reports, sponsors, studies, violations
+from trialscope.plans import current, estimates, profiles, registry, releases, reports, risk, sponsors, studies, violations
 from trialscope.schema import LANDED_LINES_SCHEMA, TRIALS_COLUMNS, TRIALS_SCHEMA
 from trialscope.session import new_run_folder, stored
 from trialscope.streaming import registry as streams
@@ -413,6 +413,24 @@ def penalised_sponsor_outcomes(spark: SparkSession, tables_dir: str) -> DataFram
     return sponsors.penalised_sponsor_outcomes(_trials(spark, tables_dir), _violations(spark, tables_dir))
 
 
+def parent_company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed parent company with its subsidiaries, penalties by year and current studies by status."""
+    parents = read_table(spark, tables_dir, "parent_companies")
+    return profiles.parent_company_profiles(parents, _violations(spark, tables_dir), merge_releases_current(spark, tables_dir))
+
+
+def termination_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every ongoing study is to be terminated, and what speaks for it most."""
+    return risk.termination_risk(merge_releases_current(spark, tables_dir))
+
+
+def counting_differences(
+    spark: SparkSession, tables_dir: str, release: str = registry.DEFAULT_RELEASE, year: str = registry.DEFAULT_YEAR
+) -> DataFrame:
+    """Questions on a release that the usual ways of counting answer differently."""
+    return reports.counting_differences(_trials(spark, tables_dir), _violations(spark, tables_dir), release, year)
+
+
 def condition_tokens_normalized(spark: SparkSession, tables_dir: str, release: str = registry.DEFAULT_RELEASE) -> DataFrame:
     """Condition frequencies without padding and case, next to the raw spellings."""
     return releases.condition_tokens_normalized(_trials(spark, tables_dir), release)

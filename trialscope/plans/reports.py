@@ -281,6 +281,53 @@ def refresh_current_report(
     return _union([_part(total, "studies", None, "n"), counts.where(~is_sponsor), top_k(sponsors, "label", k)])
 
 
+def counting_differences(
+    trials: DataFrame, violations: DataFrame, release: str = DEFAULT_RELEASE, year: str = DEFAULT_YEAR
+) -> DataFrame:
+    """Where the three usual ways of counting a release disagree: one row per question and label.
+
+    ``frames_n`` keeps missing values, ``sql_n`` leaves them out, and ``lines_n`` counts whole
+    records, non-blank conditions and the first months only. A count is NULL where its way
+    doesn't return the label. All answers are laid below each other and
+    grouped once, so nothing is joined.
+    """
+    months = registry.completed_by_label(trials, release, year).groupBy(month_prefix("completion").alias("month")).agg(F.sum("n").alias("n"))
+    missing_last = registry.top_unlisted_sponsors_with_null(trials, violations, release)
+    types = registry.type_frequencies(trials, release)
+    answers = {
+        ("studies", None): (
+            registry.study_count_with_null(trials, release),
+            registry.study_count(trials, release),
+            registry.study_count_records(trials, release),
+        ),
+        ("types", "study_type"): (types, registry.type_frequencies_listed(trials, release), types),
+        ("conditions", "condition"): (
+            registry.top_conditions(trials, release),
+            registry.top_conditions(trials, release),
+            registry.top_conditions_nonblank(trials, release),
+        ),
+        ("unlisted_sponsors", "sponsor"): (
+            missing_last,
+            registry.top_unlisted_sponsors(trials, violations, release),
+            missing_last,
+        ),
+        ("completed_months", "month"): (
+            months,
+            registry.completed_by_month(trials, release, year),
+            registry.completed_first_months(trials, release, year),
+        ),
+    }
+    ways = ("frames_n", "sql_n", "lines_n")
+    parts = [
+        _part(counts, question, F.col(label) if label else None, "n").withColumn("way", F.lit(way))
+        for (question, label), found in answers.items()
+        for way, counts in zip(ways, found, strict=True)
+    ]
+    own = [F.max(F.when(F.col("way") == way, F.col("n"))).alias(way) for way in ways]
+    table = _union(parts).groupBy(F.col("analysis").alias("question"), "label").agg(*own)
+    return table.where("NOT (frames_n <=> sql_n AND sql_n <=> lines_n)")
+
+
 REGISTRY_REPORT_FRAMES_SQL = """
 SELECT 'studies' AS analysis, CAST(NULL AS VARCHAR) AS label, count(*) AS n
 FROM (SELECT DISTINCT id FROM trials WHERE release = '2021') AS d
@@ -338,3 +385,33 @@ WHERE contains(secondary_offense, 'bribery') AND hq_country_of_parent = 'USA' AN
 UNION ALL
 SELECT 'records_per_parent', parent_company, NULL, count(parent_company) FROM violations GROUP BY parent_company
 """
+
+
+def _counting_differences_sql() -> str:
+    months = f"SELECT substr(completion, 1, 3) AS month, sum(n) AS n FROM ({registry.COMPLETED_BY_LABEL_SQL}) AS l GROUP BY 1"
+    ways = {
+        ("studies", "NULL"): (registry.STUDY_COUNT_WITH_NULL_SQL, registry.STUDY_COUNT_SQL, registry.STUDY_COUNT_RECORDS_SQL),
+        ("types", "study_type"): (registry.TYPE_FREQUENCIES_SQL, registry.TYPE_FREQUENCIES_LISTED_SQL, registry.TYPE_FREQUENCIES_SQL),
+        ("conditions", "condition"): (registry.TOP_CONDITIONS_SQL, registry.TOP_CONDITIONS_SQL, registry.TOP_CONDITIONS_NONBLANK_SQL),
+        ("unlisted_sponsors", "sponsor"): (
+            registry.TOP_UNLISTED_SPONSORS_WITH_NULL_SQL,
+            registry.TOP_UNLISTED_SPONSORS_SQL,
+            registry.TOP_UNLISTED_SPONSORS_WITH_NULL_SQL,
+        ),
+        ("completed_months", "month"): (months, registry.COMPLETED_BY_MONTH_SQL, registry.COMPLETED_FIRST_MONTHS_SQL),
+    }
+    answers = " UNION ALL ".join(
+        f"SELECT '{question}' AS question, CAST({label} AS VARCHAR) AS label, {at} AS way, n FROM ({sql}) AS a"
+        for (question, label), found in ways.items()
+        for at, sql in enumerate(found)
+    )
+    return f"""
+SELECT * FROM (
+  SELECT question, label, CAST(sum(n) FILTER (way = 0) AS BIGINT) AS frames_n, CAST(sum(n) FILTER (way = 1) AS BIGINT) AS sql_n,
+         CAST(sum(n) FILTER (way = 2) AS BIGINT) AS lines_n
+  FROM ({answers}) AS u GROUP BY question, label) AS g
+WHERE frames_n IS DISTINCT FROM sql_n OR sql_n IS DISTINCT FROM lines_n
+"""
+
+
+COUNTING_DIFFERENCES_SQL = _counting_differences_sql()
