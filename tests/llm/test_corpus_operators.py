@@ -372,6 +372,18 @@ def test_token_blocks_return_the_tokenizers_ids(spark, texts):
     assert token_blocks.token_index(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_words_made_of_known_runs_have_the_tokenizers_ids():
+    files = sorted(one for one in os.listdir(os.environ["TOKENIZER_DIR"]) if one.endswith(".json"))
+    words = ["Word", "word,", "WORD", "don't", "I'LL", "a1b22", "x--y?!", "ÑRRUE.HLOA!!", "Über", "u\u0308ber", "İstanbul", "ΟΔΟΣ", "ß", "×", "",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "a|b", "\t", "tab\tbed", "\u00a0", "日本語", "a\u0301", "...", "#1", "½", "e\r", "\x00", "it's,", "''", "`"]
+    random = np.random.default_rng(5)
+    texts = [" ".join(random.choice(words, 40)) for _ in range(60)] + ["\n".join(words), "".join(words), *words]
+    for file in files:
+        one = token_blocks.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], file))
+        expected = [np.array(one.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+        assert one.encode(texts) == expected, file
+
+
 def test_long_repeated_passages_become_few_symbols():
     ids = np.tile(np.random.default_rng(5).permutation(1000).astype("<u4"), 64)
     rules, lengths, sequence = token_blocks.compress(ids, 1000)

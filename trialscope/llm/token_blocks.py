@@ -25,8 +25,10 @@ sorts first. A document is never split over blocks.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -44,6 +46,11 @@ PAIRS_PER_ROUND = 3000
 LEAST_COUNT = 8
 # Words whose ids a task remembers; the table is emptied when it grows beyond this.
 REMEMBERED_WORDS = 500_000
+# Words of Latin letters, digits and marks that no tokenizer gives a meaning of their own, and the runs in them.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"""!"#$%&()*+,\-./:;=?@"""
+PLAIN_WORD = re.compile(f"[{_LETTERS}0-9{_MARKS}]+")
+USUAL_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+PLAIN_RUN = re.compile(f"[{_LETTERS}]+|[0-9]|[{_MARKS}]+")
 
 BLOCK_SCHEMA = (
     "part int, block int, n_tokens long, doc_ids array<long>, doc_ends array<long>, "
@@ -51,11 +58,25 @@ BLOCK_SCHEMA = (
 )
 
 
+class _Remembered(dict):
+    """Values by key, computed when first asked for."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.compute(key)
+        return value
+
+
 class Encoder:
     """Encodes texts with a tokenizer file, remembering the ids of words.
 
     Where the tokenizer drops white space, the ids of a text are those of its
-    words in a row, so each distinct word is encoded once.
+    words in a row, so each distinct word is encoded once. Where it also splits
+    words into runs of letters, digits and runs of marks, new words are put together from
+    known runs, and only new runs go through the tokenizer's model.
     """
 
     def __init__(self, path: str):
@@ -64,44 +85,58 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.known: dict[str, bytes] = {"": b""}
-        self.mark = self._ids("~")
-        self.by_word = len(self.mark) == 1 and self._ids(" a \n b ") == self._ids("a") + self._ids("b")
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many per call, with a mark between them."""
-        plain = [word for word in words if "~" not in word]
-        for word in words:
-            if "~" in word:
-                self.known[word] = np.array(self._ids(word), "<u4").tobytes()
-        groups = [plain[at : at + 500] for at in range(0, len(plain), 500)]
-        encoded = self.tokenizer.encode_batch_fast([" ~ ".join(group) for group in groups], add_special_tokens=False)
-        for group, one in zip(groups, encoded, strict=True):
-            ids = np.array(one.ids, "<u4")
-            ends = [*np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)]
-            data, start = ids.tobytes(), 0
-            for word, end in zip(group, ends, strict=True):
-                self.known[word] = data[4 * start : 4 * end]
-                start = end + 1
+        self.by_word = self._ids(" a \n b ") == self._ids("a") + self._ids("b")
+        self.written = self._written_letters() if self.by_word else {}
+        self.lowers = all(one == chr(code).lower() for code, one in self.written.items() if code < 128)
+        self.model = self.tokenizer.model
+        self.runs = _Remembered(self._run_ids)
+        self.words = _Remembered(self._word_ids if self.written else self._ids)
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model is given for a text."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _written_letters(self) -> dict[int, str]:
+        """How the model is given each plain character; empty if words don't split into plain runs."""
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        if self.tokenizer.pre_tokenizer is None or any(map(PLAIN_WORD.fullmatch, special.split())):
+            return {}
+        characters = [chr(code) for code in range(33, 256) if PLAIN_WORD.fullmatch(chr(code))]
+        written = {ord(one): "".join(self._pieces(one)) for one in characters}
+        letters = "".join(one for one in characters if one.isalpha())
+        marks = "".join(one for one in characters if not one.isalnum())
+        sample = f"{letters}{marks}12{marks[::-1]}3{letters[::-1]}4"
+        return written if self._pieces(sample) == [run.translate(written) for run in PLAIN_RUN.findall(sample)] else {}
+
+    def _run_ids(self, run: str) -> bytes:
+        written = run.lower() if self.lowers and run.isascii() else run.translate(self.written)
+        ids = [token.id for token in self.model.tokenize(written)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        usual = USUAL_WORD.fullmatch(word.lower() if self.lowers and word.isascii() else word)
+        if usual:
+            letters, marks = usual.groups()
+            return self.runs[letters] + self.runs[marks] if marks else self.runs[letters]
+        if PLAIN_WORD.fullmatch(word):
+            return b"".join(map(self.runs.__getitem__, PLAIN_RUN.findall(word)))
+        return self._ids(word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         if not self.by_word:
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [np.array(one.ids, "<u4").tobytes() for one in found]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        unfinished = [at for at, ids in enumerate(found) if None in ids]
-        if unfinished:
-            self._learn(list({word for at in unfinished for word, ids in zip(split[at], found[at], strict=True) if ids is None}))
-            for at in unfinished:
-                found[at] = map(self.known.__getitem__, split[at])
-        return [b"".join(ids) for ids in found]
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+            self.runs.clear()
+        ids = self.words.__getitem__
+        return [b"".join(map(ids, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 @lru_cache(maxsize=2)
@@ -120,25 +155,34 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     sequence = ids.astype(np.uint32)
     lengths = np.ones(first_symbol, np.uint32)
     rules = np.empty((0, 2), np.uint32)
+    # Pairs of old symbols can only be frequent if they were so before; the rest isn't counted again.
+    newest, frequent = 0, np.zeros(1 << 20, bool)
     while len(sequence) >= 2 * LEAST_COUNT:
         pairs = (sequence[:-1].astype(np.uint64) << np.uint64(32)) | sequence[1:]
-        ordered = np.sort(pairs)
+        hashed = _hashed(pairs)
+        is_new = sequence >= newest
+        ordered = np.sort(pairs[is_new[:-1] | is_new[1:] | frequent[hashed]])
+        if not len(ordered):
+            break
         starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
         counts = np.diff(np.append(starts, len(ordered)))
         often = np.flatnonzero(counts >= LEAST_COUNT)
-        often = often[np.argsort(-counts[often], kind="stable")[:PAIRS_PER_ROUND]]
         if not len(often):
             break
+        newest = len(lengths)
+        frequent[:] = False
+        frequent[_hashed(ordered[starts[often]])] = True
+        often = often[np.argsort(-counts[often], kind="stable")[:PAIRS_PER_ROUND]]
         chosen = ordered[starts[often]]
         # A table of 2^16 places finds a pair's symbol; of pairs that share a place the most frequent keeps it.
-        places = _place(chosen)
+        places = _hashed(chosen) >> 4
         _, own = np.unique(places, return_index=True)
         chosen, places = chosen[own], places[own]
         table = np.full(1 << 16, np.iinfo(np.uint64).max, np.uint64)
         table[places] = chosen
         symbols = np.zeros(1 << 16, np.uint32)
         symbols[places] = len(lengths) + np.arange(len(chosen), dtype=np.uint32)
-        at = _place(pairs)
+        at = hashed >> 4
         match = table[at] == pairs
         index = np.arange(len(match))
         before = np.maximum.accumulate(np.where(match, -1, index))
@@ -153,8 +197,9 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     return rules, lengths[first_symbol:], sequence
 
 
-def _place(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
+def _hashed(pairs: np.ndarray) -> np.ndarray:
+    """A number of 20 bits for each pair."""
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).view(np.int64)
 
 
 class BlockReader:
