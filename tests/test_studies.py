@@ -46,6 +46,14 @@ def test_one_edit_apart_equals_comparing_all_pairs(spark):
     assert found(one_edit_apart(spark.createDataFrame([(name,) for name in names], "name string"))) == sorted(expected, key=repr)
 
 
+def test_keys_of_similar_names_are_never_broadcast(spark):
+    # The planner takes the keys of these names for as small as the names themselves.
+    pairs = one_edit_apart(spark.createDataFrame([("acme",), ("acne",), ("acm",)], "name string"))
+    assert found(pairs) == [("acm", "acme"), ("acme", "acne")]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_similar_sponsors_ignore_case_quotes_and_spacing(spark):
     rows = [{"sponsor": name} for name in ("Acme  Ltd", '"acme ltd"', " Acne Ltd", None, "", "Amce Ltd")]
     assert found(sponsors.similar_sponsor_names(trials(spark, *rows))) == [("acme ltd", "acne ltd", 2, 1)]

@@ -24,14 +24,17 @@ def one_edit_apart(names: DataFrame, name: str = "name") -> DataFrame:
     there; the longer of two others is equal to the shorter without one character. So
     equal hashes bring all such pairs together, and no others but by chance, which the edit
     distance rules out. Each pair comes once, the smaller name first.
+
+    Both sides of each join are shuffled: there is a key for every character of every name,
+    many times what the planner expects from the size of the names, so none may be broadcast.
     """
     own = names.select(F.col(name).alias("one"))
     replaced = own.select("one", F.explode(_without_one("one", True)).alias("key"))
     deleted = own.select("one", F.explode(_without_one("one", False)).alias("key"))
     whole = own.select(F.col("one").alias("other"), F.xxhash64("one").alias("key"))
     pairs = (
-        replaced.join(replaced.withColumnRenamed("one", "other"), "key").where("one < other")
-        .unionByName(deleted.join(whole, "key"))
+        replaced.join(replaced.withColumnRenamed("one", "other").hint("merge"), "key").where("one < other")
+        .unionByName(deleted.join(whole.hint("merge"), "key"))
         .where(F.levenshtein("one", "other", 1) == 1)
     )
     return pairs.select(F.least("one", "other").alias("name_a"), F.greatest("one", "other").alias("name_b"))
