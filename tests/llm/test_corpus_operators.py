@@ -372,6 +372,13 @@ def test_token_blocks_return_the_tokenizers_ids(spark, texts):
     assert token_blocks.token_index(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_runs_shared_by_new_words_are_encoded_once():
+    one = token_blocks.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert one.encode(["vale,mar vale;mar\nvale×mar", "", " mar,vale"])[1] == b""
+    # A word with any other character is a piece of its own.
+    assert {piece for piece, ids in one.pieces.items() if ids} == {"vale", "mar", ",", ";", "vale×mar"}
+
+
 def test_words_made_of_known_runs_have_the_tokenizers_ids():
     files = sorted(one for one in os.listdir(os.environ["TOKENIZER_DIR"]) if one.endswith(".json"))
     words = ["Word", "word,", "WORD", "don't", "I'LL", "a1b22", "x--y?!", "ÑRRUE.HLOA!!", "Über", "u\u0308ber", "İstanbul", "ΟΔΟΣ", "ß", "×", "",

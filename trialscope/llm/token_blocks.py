@@ -24,11 +24,11 @@ sorts first. A document is never split over blocks.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
-import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -44,13 +44,16 @@ BLOCK_TOKENS = 1_000_000
 END_ID = 2
 PAIRS_PER_ROUND = 3000
 LEAST_COUNT = 8
-# Words whose ids a task remembers; the table is emptied when it grows beyond this.
-REMEMBERED_WORDS = 500_000
-# Words of Latin letters, digits and marks that no tokenizer gives a meaning of their own, and the runs in them.
+# Pieces of text whose ids a task remembers; the table is emptied when it grows beyond this.
+REMEMBERED_PIECES = 500_000
+# Characters encoded at a time, so that each piece is looked up once for many places.
+ENCODED_CHARS = 4_000_000
+# Latin letters, digits and marks that no tokenizer gives a meaning of their own, and the runs in words of them.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"""!"#$%&()*+,\-./:;=?@"""
 PLAIN_WORD = re.compile(f"[{_LETTERS}0-9{_MARKS}]+")
-USUAL_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 PLAIN_RUN = re.compile(f"[{_LETTERS}]+|[0-9]|[{_MARKS}]+")
+# What a byte of UTF-8 text belongs to.
+SPACE, LETTER, DIGIT, MARK, OTHER = range(5)
 
 BLOCK_SCHEMA = (
     "part int, block int, n_tokens long, doc_ids array<long>, doc_ends array<long>, "
@@ -58,25 +61,29 @@ BLOCK_SCHEMA = (
 )
 
 
-class _Remembered(dict):
-    """Values by key, computed when first asked for."""
+class _Spellings:
+    """Stretches of ids, to be written out in any order."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self.compute = compute
+    def __init__(self, stretches: list[bytes]):
+        self.ids = np.frombuffer(b"".join(stretches), "<u4")
+        self.sizes = np.fromiter(map(len, stretches), np.int64, len(stretches)) // 4
+        self.ends = np.cumsum(self.sizes)
 
-    def __missing__(self, key: str) -> bytes:
-        value = self[key] = self.compute(key)
-        return value
+    def write(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered stretches one after another, and where each stretch ends."""
+        sizes = self.sizes[which]
+        ends = np.cumsum(sizes)
+        shift = (self.ends[which] - ends).repeat(sizes)
+        return self.ids[shift + np.arange(len(shift))], ends
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file, remembering the ids of words.
+    """Encodes texts with a tokenizer file, remembering the ids of their pieces.
 
     Where the tokenizer drops white space, the ids of a text are those of its
-    words in a row, so each distinct word is encoded once. Where it also splits
-    words into runs of letters, digits and runs of marks, new words are put together from
-    known runs, and only new runs go through the tokenizer's model.
+    words in a row. Where it also splits words into runs of letters, digits and
+    runs of marks, these are the pieces; words with any other character are pieces as
+    a whole. Texts are cut by array operations, and each distinct piece is encoded once.
     """
 
     def __init__(self, path: str):
@@ -87,10 +94,9 @@ class Encoder:
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.by_word = self._ids(" a \n b ") == self._ids("a") + self._ids("b")
         self.written = self._written_letters() if self.by_word else {}
-        self.lowers = all(one == chr(code).lower() for code, one in self.written.items() if code < 128)
         self.model = self.tokenizer.model
-        self.runs = _Remembered(self._run_ids)
-        self.words = _Remembered(self._word_ids if self.written else self._ids)
+        self.kinds = self._byte_kinds()
+        self.pieces: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -113,30 +119,71 @@ class Encoder:
         sample = f"{letters}{marks}12{marks[::-1]}3{letters[::-1]}4"
         return written if self._pieces(sample) == [run.translate(written) for run in PLAIN_RUN.findall(sample)] else {}
 
-    def _run_ids(self, run: str) -> bytes:
-        written = run.lower() if self.lowers and run.isascii() else run.translate(self.written)
-        ids = [token.id for token in self.model.tokenize(written)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _word_ids(self, word: str) -> bytes:
-        usual = USUAL_WORD.fullmatch(word.lower() if self.lowers and word.isascii() else word)
-        if usual:
-            letters, marks = usual.groups()
-            return self.runs[letters] + self.runs[marks] if marks else self.runs[letters]
-        if PLAIN_WORD.fullmatch(word):
-            return b"".join(map(self.runs.__getitem__, PLAIN_RUN.findall(word)))
-        return self._ids(word)
+    def _byte_kinds(self) -> np.ndarray:
+        """The kind of each byte. Plain letters beyond ASCII are written as 0xC3 and a byte from 0x80 to 0xBF."""
+        kinds = np.full(256, OTHER, np.uint8)
+        kinds[[ord(" "), ord("\n")]] = SPACE
+        for code in self.written:
+            if code < 128:
+                kinds[code] = LETTER if chr(code).isalpha() else DIGIT if chr(code).isdigit() else MARK
+        if self.written:
+            kinds[0x80:0xC0] = kinds[0xC3] = LETTER
+        return kinds
+
+    def _piece_starts(self, data: np.ndarray) -> np.ndarray:
+        """Where the pieces of UTF-8 text begin, white space included."""
+        kinds = self.kinds[data]
+        # The signs for times and divided by lie among the letters.
+        kinds[1:][(data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))] = OTHER
+        begins = np.ones(len(data), bool)
+        begins[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
+        others = np.flatnonzero(kinds == OTHER)
+        if len(others):
+            space = kinds == SPACE
+            edges = np.flatnonzero(np.concatenate(([True], space[1:] != space[:-1], [True])))
+            whole = np.unique(np.searchsorted(edges, others, "right"))
+            inside = np.zeros(len(data) + 1, np.int8)
+            inside[edges[whole - 1] + 1] += 1
+            inside[edges[whole]] -= 1
+            begins &= np.cumsum(inside[:-1], dtype=np.int8) == 0
+        return np.flatnonzero(begins)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces; runs go straight to the tokenizer's model."""
+        runs = list(filter(PLAIN_RUN.fullmatch, pieces)) if self.written else []
+        if runs:
+            tokens = map(self.model.tokenize, " ".join(runs).translate(self.written).split(" "))
+            found = [[token.id for token in one] for one in tokens]
+            ids = np.fromiter(itertools.chain.from_iterable(found), "<u4").tobytes()
+            stops = itertools.accumulate((4 * len(one) for one in found), initial=0)
+            self.pieces.update(zip(runs, [ids[start:stop] for start, stop in itertools.pairwise(stops)], strict=True))
+        for piece in pieces:
+            if piece not in self.pieces:
+                self.pieces[piece] = self._ids(piece) if piece.strip(" \n") else b""
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         if not self.by_word:
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [np.array(one.ids, "<u4").tobytes() for one in found]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-            self.runs.clear()
-        ids = self.words.__getitem__
-        return [b"".join(map(ids, text.replace("\n", " ").split(" "))) for text in texts]
+        if not texts:
+            return []
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces.clear()
+        lines = [text.encode() + b"\n" for text in texts]
+        data = b"".join(lines)
+        starts = self._piece_starts(np.frombuffer(data, np.uint8))
+        offsets = np.append(starts, len(data))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([piece for piece in distinct if piece not in self.pieces])
+        known = [self.pieces[piece] for piece in distinct]
+        ids, ends = _Spellings(known).write(pieces.indices.to_numpy())
+        # A text ends in the piece that holds its last byte, which is white space and has no ids.
+        last = np.searchsorted(starts, np.cumsum([len(line) for line in lines]) - 1, "right") - 1
+        stops = [0, *(4 * ends[last]).tolist()]
+        found = ids.tobytes()
+        return [found[start:stop] for start, stop in itertools.pairwise(stops)]
 
 
 @lru_cache(maxsize=2)
@@ -211,9 +258,10 @@ class BlockReader:
         self.rules = np.frombuffer(rules, kind).reshape(-1, 2).tolist()
         self.sequence = np.frombuffer(sequence, kind).astype(np.int64)
         self.rule_lengths = np.frombuffer(lengths, "<u4")
-        self.expansions = list(_terminals(first_symbol))
+        expansions = list(_terminals(first_symbol))
         for left, right in self.rules:
-            self.expansions.append(self.expansions[left] + self.expansions[right])
+            expansions.append(expansions[left] + expansions[right])
+        self.expansions = _Spellings(expansions)
 
     def read(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the block; only the symbols that cover them are expanded."""
@@ -224,8 +272,8 @@ class BlockReader:
             first = int(np.searchsorted(ends, start, "right"))
             last = len(ends) if stop is None else min(len(ends), int(np.searchsorted(ends, stop, "left")) + 1)
             skipped = int(ends[first - 1]) if first else 0
-        data = b"".join(map(self.expansions.__getitem__, self.sequence[first:last].tolist()))
-        return np.frombuffer(data, "<u4")[start - skipped : None if stop is None else max(stop, start) - skipped]
+        ids, _ = self.expansions.write(self.sequence[first:last])
+        return ids[start - skipped : None if stop is None else max(stop, start) - skipped]
 
 
 @lru_cache(maxsize=2)
@@ -271,7 +319,7 @@ def write_token_blocks(
         held = 0
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for start, stop in chunks(texts):
+            for start, stop in chunks(texts, ENCODED_CHARS):
                 for doc_id, data in zip(doc_ids[start:stop], one.encode(texts[start:stop]), strict=True):
                     ids.append(doc_id)
                     encoded.append(data + end)
